@@ -2,17 +2,31 @@
 build the result.
 
 Each job takes ``(spark, data_dir)`` plus the mart's parameters with their
-business defaults, and returns a lazy DataFrame.  Jobs whose contract is a
-write (loads, exports, refreshes, the stream) perform that write under the
-session's shared folder and return the table read back from it.
+business defaults, and returns a DataFrame.  Jobs whose purpose is a write
+(loads, exports, refreshes, the stream) perform that write — under ``out``
+when given, else in a fresh folder under the session's shared folder — and
+return the written table read back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.config import AS_OF, DEFAULT_DAY
-from vitrine.operators import web
+from vitrine.operators import (
+    ingest,
+    market,
+    reports_search,
+    reports_social,
+    reports_web,
+    search,
+    social,
+    web,
+)
+from vitrine.session import run_folder
+from vitrine.sources import sinks
 from vitrine.sources.tables import read_table
 
 
@@ -20,60 +34,449 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _events(spark, data_dir):
+    return _t(spark, data_dir, "web_events")
+
+
+def _target(spark: SparkSession, out: str | None, name: str) -> str:
+    return out or f"{run_folder(spark, name)}/{name}"
+
+
 # Web behaviour marts --------------------------------------------------------
 
-def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.flatten_events(_t(spark, data_dir, "web_events"))
+def flatten_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the flattened staging table, partitioned by local date, and
+    return it read back."""
+    path = _target(spark, out, "flat_events")
+    sinks.write_mart(web.flatten_events(_events(spark, data_dir)), path,
+                     partition_by=["local_date"])
+    return spark.read.parquet(path).select(*web.FLAT_COLUMNS)
 
 
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.daily_kpi(_t(spark, data_dir, "web_events"))
+    return web.daily_kpi(_events(spark, data_dir))
 
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.funnel_dropoff(_t(spark, data_dir, "web_events"))
+    return web.funnel_dropoff(_events(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.cohort_retention(_t(spark, data_dir, "web_events"))
+    return web.cohort_retention(_events(spark, data_dir))
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str,
                             lookback_days: int = 30) -> DataFrame:
-    return web.multi_touch_attribution(_t(spark, data_dir, "web_events"), lookback_days)
+    return web.multi_touch_attribution(_events(spark, data_dir), lookback_days)
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.rfm_segments(_t(spark, data_dir, "web_events"))
+    return web.rfm_segments(_events(spark, data_dir))
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.new_vs_returning(_t(spark, data_dir, "web_events"))
+    return web.new_vs_returning(_events(spark, data_dir))
 
 
 def time_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.time_heatmap(_t(spark, data_dir, "web_events"))
+    return web.time_heatmap(_events(spark, data_dir))
 
 
 def engagement_tiers(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    return web.engagement_tiers(_t(spark, data_dir, "web_events"), day)
+    return web.engagement_tiers(_events(spark, data_dir), day)
 
 
 def referral_channels(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    return web.referral_channels(_t(spark, data_dir, "web_events"), day)
+    return web.referral_channels(_events(spark, data_dir), day)
 
 
 def demographics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return web.demographics(_t(spark, data_dir, "web_events"), as_of)
+    return web.demographics(_events(spark, data_dir), as_of)
 
 
 def interest_affinity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return web.interest_affinity(_t(spark, data_dir, "web_events"), as_of)
+    return web.interest_affinity(_events(spark, data_dir), as_of)
 
 
 def channel_sessions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return web.channel_sessions(_t(spark, data_dir, "web_events"), as_of)
+    return web.channel_sessions(_events(spark, data_dir), as_of)
 
 
 def landing_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return web.landing_performance(_t(spark, data_dir, "web_events"), as_of)
+    return web.landing_performance(_events(spark, data_dir), as_of)
+
+
+# Web reports ----------------------------------------------------------------
+
+def kpi_rollup(spark: SparkSession, data_dir: str, start="2026-10-02",
+               end="2026-10-31") -> DataFrame:
+    return reports_web.kpi_rollup(daily_kpi(spark, data_dir), start, end)
+
+
+def compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports_web.compare_periods(daily_kpi(spark, data_dir))
+
+
+def period_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports_web.period_overlay(daily_kpi(spark, data_dir))
+
+
+def export_kpi_report(spark: SparkSession, data_dir: str, as_of=AS_OF,
+                      out: str | None = None) -> DataFrame:
+    """Write the trailing 90-day KPI extract as JSON text and return it."""
+    report = reports_web.as_report_text(
+        reports_web.daily_kpi_report(daily_kpi(spark, data_dir), as_of))
+    path = _target(spark, out, "daily_kpi_report.json")
+    sinks.export_json(report, path, ["event_date"])
+    return spark.read.schema(report.schema).json(path).orderBy("event_date")
+
+
+def funnel_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports_web.funnel_diagnosis(funnel_dropoff(spark, data_dir))
+
+
+def segment_contrast(spark: SparkSession, data_dir: str, start="2026-10-25",
+                     end="2026-10-31") -> DataFrame:
+    return reports_web.segment_contrast(new_vs_returning(spark, data_dir), start, end)
+
+
+def heatmap_peaks(spark: SparkSession, data_dir: str, metric: str = "sessions") -> DataFrame:
+    return reports_web.heatmap_peaks(time_heatmap(spark, data_dir), metric)
+
+
+def demographic_crosstab(spark: SparkSession, data_dir: str, metric: str = "users") -> DataFrame:
+    return reports_web.demographic_crosstab(demographics(spark, data_dir), metric)
+
+
+def interest_ranking(spark: SparkSession, data_dir: str, metric: str = "users") -> DataFrame:
+    return reports_web.interest_ranking(interest_affinity(spark, data_dir), metric)
+
+
+def landing_scorecard(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 30,
+                      min_sessions: int = 1) -> DataFrame:
+    return reports_web.landing_scorecard(landing_performance(spark, data_dir, as_of), as_of,
+                                         days, min_sessions)
+
+
+# Paid-social marts ----------------------------------------------------------
+
+def channel_spend(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return social.channel_spend(channel_sessions(spark, data_dir, as_of),
+                                _t(spark, data_dir, "ad_spend"),
+                                _t(spark, data_dir, "campaign_map"), as_of)
+
+
+def creative_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return social.creative_performance(_t(spark, data_dir, "ad_insights"),
+                                       _events(spark, data_dir), as_of)
+
+
+def creative_appeal(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return social.creative_appeal(_t(spark, data_dir, "creatives"),
+                                  creative_performance(spark, data_dir, as_of),
+                                  _t(spark, data_dir, "lexicon"), as_of)
+
+
+def creative_fatigue(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return social.creative_fatigue(creative_performance(spark, data_dir, as_of), as_of)
+
+
+def creative_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return social.creative_demographics(_t(spark, data_dir, "ad_insight_breakdowns"))
+
+
+def creative_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return social.creative_placement(_t(spark, data_dir, "ad_insight_breakdowns"))
+
+
+def creative_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return social.creative_region(_t(spark, data_dir, "ad_insight_breakdowns"))
+
+
+# Paid-social reports --------------------------------------------------------
+
+def ad_period_rollup(spark: SparkSession, data_dir: str, start=None, end=None,
+                     as_of=AS_OF) -> DataFrame:
+    return reports_social.ad_period_rollup(creative_performance(spark, data_dir, as_of),
+                                           start, end, as_of)
+
+
+def ad_verdicts(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.ad_verdicts(creative_performance(spark, data_dir, as_of), as_of)
+
+
+def adset_findings(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.adset_findings(creative_performance(spark, data_dir, as_of), as_of)
+
+
+def creative_leaderboard(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int = 24) -> DataFrame:
+    return reports_social.creative_leaderboard(creative_performance(spark, data_dir, as_of),
+                                               _t(spark, data_dir, "creatives"), as_of, n)
+
+
+def appeal_scorecard(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.appeal_scorecard(creative_appeal(spark, data_dir, as_of), as_of=as_of)
+
+
+def fatigue_summary(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.fatigue_summary(creative_fatigue(spark, data_dir, as_of))
+
+
+def fatigue_grade_summary(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.fatigue_grade_summary(creative_fatigue(spark, data_dir, as_of))
+
+
+def fatigue_score_histogram(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.fatigue_score_histogram(creative_fatigue(spark, data_dir, as_of))
+
+
+def fatigue_decliners(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.fatigue_decliners(creative_fatigue(spark, data_dir, as_of))
+
+
+def best_segments(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.best_segments(creative_demographics(spark, data_dir),
+                                        creative_placement(spark, data_dir), as_of)
+
+
+def reallocate_budget(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.reallocate_budget(creative_placement(spark, data_dir), as_of)
+
+
+def audience_proposals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.audience_proposals(creative_demographics(spark, data_dir), as_of)
+
+
+def ad_overview(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_social.ad_overview(creative_performance(spark, data_dir, as_of),
+                                      _t(spark, data_dir, "creatives"), as_of)
+
+
+def action_feed(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    perf = creative_performance(spark, data_dir, as_of)
+    return reports_social.action_feed(
+        creative_placement(spark, data_dir), creative_demographics(spark, data_dir),
+        social.creative_fatigue(perf, as_of),
+        social.creative_appeal(_t(spark, data_dir, "creatives"), perf,
+                               _t(spark, data_dir, "lexicon"), as_of),
+        perf, _t(spark, data_dir, "creatives"), as_of)
+
+
+# Market ----------------------------------------------------------------------
+
+def load_competitor_ads(spark: SparkSession, data_dir: str, now=AS_OF,
+                        out: str | None = None) -> DataFrame:
+    """Replace the competitor ad table and return it."""
+    df = market.normalize_competitor_ads(_t(spark, data_dir, "library_ads"), now)
+    path = _target(spark, out, "competitor_ads")
+    sinks.write_mart(df, path)
+    return spark.read.parquet(path)
+
+
+def discover_market_ads(spark: SparkSession, data_dir: str, now=AS_OF,
+                        out: str | None = None) -> DataFrame:
+    """Replace the discovered (market) ad table and return it."""
+    df = market.merge_discovered_ads(_t(spark, data_dir, "library_ads"), now)
+    path = _target(spark, out, "discovered_ads")
+    sinks.write_mart(df, path)
+    return spark.read.parquet(path)
+
+
+def _market_ads(spark, data_dir, now=AS_OF):
+    return market.merge_discovered_ads(_t(spark, data_dir, "library_ads"), now)
+
+
+def competitor_winners(spark: SparkSession, data_dir: str, now=AS_OF) -> DataFrame:
+    return market.competitor_winners(
+        market.normalize_competitor_ads(_t(spark, data_dir, "library_ads"), now),
+        _t(spark, data_dir, "lexicon"))
+
+
+def market_winners(spark: SparkSession, data_dir: str, now=AS_OF) -> DataFrame:
+    return market.market_winners(_market_ads(spark, data_dir, now),
+                                 _t(spark, data_dir, "lexicon"), now)
+
+
+def appeal_gap(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    perf = creative_performance(spark, data_dir, as_of)
+    tagged = social.tagged_creatives(_t(spark, data_dir, "creatives"),
+                                     _t(spark, data_dir, "lexicon"))
+    own = market.own_tagged_performance(perf, tagged, as_of)
+    return market.appeal_gap(own, market_winners(spark, data_dir, as_of), as_of)
+
+
+def market_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.market_grade_counts(market_winners(spark, data_dir))
+
+
+def winner_tag_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.winner_tag_ranking(market_winners(spark, data_dir))
+
+
+def gap_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.gap_opportunities(appeal_gap(spark, data_dir))
+
+
+def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.market_summary(market_winners(spark, data_dir), appeal_gap(spark, data_dir))
+
+
+def search_catalog(spark: SparkSession, data_dir: str, grade: str | None = None,
+                   platform_strategy: str | None = None, text: str = "",
+                   limit: int = 100) -> DataFrame:
+    return market.search_catalog(market_winners(spark, data_dir), grade, platform_strategy,
+                                 text, limit)
+
+
+def discovery_keywords(spark: SparkSession, data_dir: str,
+                       rules: Sequence[tuple[str, Sequence[str]]] = (), n: int = 8,
+                       as_of=AS_OF) -> DataFrame:
+    seeds = market.seed_keywords(_t(spark, data_dir, "library_ads"))
+    return market.discovery_keywords(creative_appeal(spark, data_dir, as_of), seeds, rules, n,
+                                     as_of)
+
+
+def asset_worklist(spark: SparkSession, data_dir: str,
+                   stored: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    return market.asset_worklist(_t(spark, data_dir, "creatives"),
+                                 market_winners(spark, data_dir), stored)
+
+
+# Ingest ------------------------------------------------------------------------
+
+def load_ad_spend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the landed spend batch into ad_spend by (date, platform, ad)
+    and write the merged table."""
+    batch = ingest.normalize_ad_spend(_t(spark, data_dir, "ad_payloads"))
+    target = _t(spark, data_dir, "ad_spend")
+    merged = sinks.merge_by_key(target, batch, ["event_date", "platform", "ad_id"])
+    path = _target(spark, out, "ad_spend")
+    sinks.write_mart(merged, path, partition_by=["event_date"])
+    return spark.read.parquet(path).select(*ingest.SPEND_COLUMNS)
+
+
+def load_ad_insights(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Truncate and load the insight table from landed pages; an empty
+    batch keeps the old table."""
+    batch = ingest.normalize_ad_insights(_t(spark, data_dir, "ad_payloads"))
+    path = _target(spark, out, "ad_insights")
+    if not sinks.replace_snapshot(batch, path, partition_by=["event_date"]):
+        if not sinks.path_exists(spark, path):
+            return _t(spark, data_dir, "ad_insights").select(*ingest.INSIGHT_COLUMNS)
+    return spark.read.parquet(path).select(*ingest.INSIGHT_COLUMNS)
+
+
+def load_creatives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Replace the creative snapshot unless the batch is empty."""
+    batch = ingest.extract_creatives(_t(spark, data_dir, "ad_payloads"))
+    path = _target(spark, out, "creatives")
+    if sinks.replace_snapshot(batch, path):
+        return spark.read.parquet(path).select(*ingest.CREATIVE_COLUMNS)
+    return _t(spark, data_dir, "creatives").select(*ingest.CREATIVE_COLUMNS).distinct()
+
+
+def creative_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.creative_fill_audit(_t(spark, data_dir, "creatives"))
+
+
+def load_search_ads(spark: SparkSession, data_dir: str, as_of=AS_OF, retention_days: int = 180,
+                    out: str | None = None) -> DataFrame:
+    """Apply landed re-fetches by brand and date range, expire old rows and
+    write the table."""
+    target = _t(spark, data_dir, "search_ads")
+    batches = _t(spark, data_dir, "search_batches")
+    applied = sinks.replace_ranges(target, batches, "event_date", "brand", "fetched_at")
+    kept = sinks.apply_retention(applied, as_of, retention_days)
+    path = _target(spark, out, "search_ads")
+    sinks.write_mart(kept, path, partition_by=["event_date"], cluster_by=["brand"])
+    return spark.read.parquet(path).select(*ingest.SEARCH_COLUMNS)
+
+
+def search_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.search_load_audit(_t(spark, data_dir, "search_batches"))
+
+
+# Search marts ------------------------------------------------------------------
+
+def search_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return search.search_performance(_t(spark, data_dir, "search_ads"),
+                                     channel_sessions(spark, data_dir, as_of), as_of)
+
+
+def brand_summary(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return search.brand_summary(_t(spark, data_dir, "search_ads"), as_of)
+
+
+def keyword_grades(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return search.keyword_grades(_t(spark, data_dir, "search_ads"), as_of)
+
+
+def daily_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.daily_comparison(_t(spark, data_dir, "search_ads"))
+
+
+def campaign_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.campaign_type_trend(_t(spark, data_dir, "search_ads"))
+
+
+def keyword_trend(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return search.keyword_trend(_t(spark, data_dir, "search_ads"), as_of)
+
+
+def weekly_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.weekly_insights(_t(spark, data_dir, "search_ads"))
+
+
+# Search reports ----------------------------------------------------------------
+
+def campaign_rollup(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_search.campaign_rollup(search_performance(spark, data_dir, as_of))
+
+
+def campaign_leaderboards(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_search.campaign_leaderboards(campaign_rollup(spark, data_dir, as_of))
+
+
+def diagnose_campaigns(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_search.diagnose_campaigns(search_performance(spark, data_dir, as_of),
+                                             keyword_grades(spark, data_dir, as_of))
+
+
+def compare_campaigns(spark: SparkSession, data_dir: str, pairs=None, as_of=AS_OF) -> DataFrame:
+    return reports_search.compare_campaigns(campaign_rollup(spark, data_dir, as_of), pairs)
+
+
+def keyword_segments(spark: SparkSession, data_dir: str, n: int = 15, as_of=AS_OF) -> DataFrame:
+    return reports_search.keyword_segments(keyword_grades(spark, data_dir, as_of), n)
+
+
+def keyword_reallocation(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_search.keyword_reallocation(keyword_grades(spark, data_dir, as_of))
+
+
+def search_action_plan(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    perf = search_performance(spark, data_dir, as_of)
+    kw = keyword_grades(spark, data_dir, as_of)
+    return reports_search.search_action_plan(perf, kw, daily_comparison(spark, data_dir),
+                                             reports_search.diagnose_campaigns(perf, kw))
+
+
+def search_risks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_search.search_risks(search_performance(spark, data_dir, as_of),
+                                       keyword_grades(spark, data_dir, as_of),
+                                       daily_comparison(spark, data_dir))
+
+
+def weekly_digest(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports_search.weekly_digest(daily_comparison(spark, data_dir),
+                                        search_performance(spark, data_dir, as_of),
+                                        keyword_grades(spark, data_dir, as_of))
+
+
+def weekday_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports_search.weekday_efficiency(daily_comparison(spark, data_dir))
+
+
+def keyword_movers(spark: SparkSession, data_dir: str, n: int = 10, as_of=AS_OF) -> DataFrame:
+    return reports_search.keyword_movers(keyword_trend(spark, data_dir, as_of),
+                                         _t(spark, data_dir, "search_ads"), n)

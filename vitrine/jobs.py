@@ -18,6 +18,7 @@ from vitrine.config import AS_OF, DEFAULT_DAY
 from vitrine.operators import (
     ingest,
     market,
+    models,
     reports_search,
     reports_social,
     reports_web,
@@ -25,9 +26,11 @@ from vitrine.operators import (
     social,
     web,
 )
+from vitrine.plans import refresh
 from vitrine.session import run_folder
 from vitrine.sources import sinks
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import read_table, table_path
+from vitrine.streaming import live_kpi
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -480,3 +483,71 @@ def weekday_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_movers(spark: SparkSession, data_dir: str, n: int = 10, as_of=AS_OF) -> DataFrame:
     return reports_search.keyword_movers(keyword_trend(spark, data_dir, as_of),
                                          _t(spark, data_dir, "search_ads"), n)
+
+
+# Models ------------------------------------------------------------------------
+
+def revenue_anomalies(spark: SparkSession, data_dir: str, threshold: float = 0.95,
+                      out: str | None = None) -> DataFrame:
+    """Fit the daily revenue model, store it beside the scored table and
+    return the scored days."""
+    scored, model = models.revenue_anomalies(_events(spark, data_dir), threshold)
+    root = out or run_folder(spark, "revenue_anomalies")
+    sinks.write_mart(model, f"{root}/revenue_anomaly_model")
+    sinks.write_mart(scored, f"{root}/revenue_anomalies")
+    return spark.read.parquet(f"{root}/revenue_anomalies")
+
+
+def user_clusters(spark: SparkSession, data_dir: str, as_of=AS_OF, k: int = 4, seed: int = 42,
+                  out: str | None = None) -> DataFrame:
+    """Fit k-means on standardised buyer RFM, store the model and return
+    the assignment table."""
+    feats = models.buyer_features(_events(spark, data_dir), as_of)
+    model = models.fit_user_clusters(feats, k, seed)
+    root = out or run_folder(spark, "user_clusters")
+    sinks.save_model(model, f"{root}/user_cluster_model")
+    sinks.write_mart(models.assign_user_clusters(feats, model), f"{root}/user_clusters")
+    return spark.read.parquet(f"{root}/user_clusters")
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str, day=DEFAULT_DAY,
+                        out: str | None = None) -> DataFrame:
+    """Train the class-balanced purchase model, store it and return the
+    scores of the day's sessions without a purchase."""
+    scored, model = models.purchase_propensity(_events(spark, data_dir), day)
+    root = out or run_folder(spark, "purchase_propensity")
+    sinks.save_model(model, f"{root}/purchase_propensity_model")
+    sinks.write_mart(scored, f"{root}/purchase_propensity")
+    return spark.read.parquet(f"{root}/purchase_propensity")
+
+
+def weekly_model_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                         as_of=AS_OF, day=DEFAULT_DAY) -> DataFrame:
+    return refresh.weekly_model_refresh(spark, data_dir,
+                                        out_root or run_folder(spark, "models"), as_of, day)
+
+
+# Plans and streams -------------------------------------------------------------
+
+def refresh_marts(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                  only: Sequence[str] | None = None, skip: Sequence[str] = (),
+                  as_of=AS_OF) -> DataFrame:
+    return refresh.refresh_marts(spark, data_dir, out_root or run_folder(spark, "marts"),
+                                 only, skip, as_of)
+
+
+def live_kpi_stream(spark: SparkSession, data_dir: str, out: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the live KPI stream over the event export until it has caught
+    up (available-now trigger) and return the current results."""
+    root = out or run_folder(spark, "live_kpis")
+    path = table_path(data_dir, "web_events")
+    schema = spark.read.parquet(path).schema
+    folder, glob = path, None
+    if not sinks.is_folder(spark, path):
+        folder, glob = path.rsplit("/", 1)
+    query = live_kpi.start_live_kpis(spark, folder, schema, f"{root}/store", f"{root}/results",
+                                     f"{root}/checkpoint", file_glob=glob,
+                                     max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return live_kpi.read_results(spark, f"{root}/results")

@@ -1,0 +1 @@
+"""Mart, report, ingest and model operators: DataFrames in, DataFrame out."""

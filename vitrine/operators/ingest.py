@@ -280,21 +280,22 @@ def _stat_values(prefix: str = "") -> list[Column]:
 
 
 def normalize_search_stats(accounts: DataFrame, campaigns: DataFrame, daily_stats: DataFrame,
-                           adgroups: DataFrame, keywords: DataFrame, keyword_stats: DataFrame,
-                           start) -> DataFrame:
+                           adgroups: DataFrame, keywords: DataFrame,
+                           keyword_stats: DataFrame) -> DataFrame:
     """Campaign-day rows and keyword-period rows from the search-ad API's
     entity lists and stat responses.
 
-    accounts(brand, customer_id); campaigns(customer_id, nccCampaignId, name,
+    accounts(brand, customer_id, start_date); campaigns(customer_id, nccCampaignId, name,
     campaignTp); daily_stats(nccCampaignId, dateStart, impCnt, clkCnt,
     salesAmt, purchaseCcnt, purchaseConvAmt, ctr, cpc, avgRnk);
     adgroups(nccCampaignId, nccAdgroupId, name); keywords(nccAdgroupId,
     nccKeywordId, keyword, status, bidAmt); keyword_stats(nccKeywordId, …
-    the same metrics totalled over the fetch period).  Undated campaign
-    stats are dropped; keyword totals are dated ``start``.
+    the same metrics totalled over the account's fetch period).  Undated
+    campaign stats are dropped; keyword totals are dated on the account's
+    ``start_date``, the first day of the period.
     """
     camp = campaigns.join(accounts, "customer_id").select(
-        "brand", F.col("customer_id").cast("string").alias("customer_id"),
+        "brand", "start_date", F.col("customer_id").cast("string").alias("customer_id"),
         F.coalesce(F.col("nccCampaignId"), F.lit("")).alias("campaign_id"),
         F.coalesce(F.col("name"), F.lit("(unnamed)")).alias("campaign_name"),
         F.coalesce(F.col("campaignTp"), F.lit("UNKNOWN")).alias("campaign_type"))
@@ -319,7 +320,8 @@ def normalize_search_stats(accounts: DataFrame, campaigns: DataFrame, daily_stat
     stats = keyword_stats.withColumnRenamed("nccKeywordId", "keyword_id")
     keyword_rows = (camp.join(groups, "campaign_id").join(kws, "adgroup_id")
                     .join(stats, "keyword_id")
-                    .select(F.lit(start).cast("date").alias("event_date"), "brand", "customer_id",
+                    .select(F.col("start_date").cast("date").alias("event_date"), "brand",
+                            "customer_id",
                             "campaign_id", "campaign_name", "campaign_type", "adgroup_id",
                             "adgroup_name", "keyword_id", "keyword", "keyword_status", "bid_amt",
                             *_stat_values(), F.lit(None).cast("string").alias("device"),
@@ -328,11 +330,12 @@ def normalize_search_stats(accounts: DataFrame, campaigns: DataFrame, daily_stat
 
 
 def normalize_shopping_terms(accounts: DataFrame, shopping_adgroups: DataFrame,
-                             term_stats: DataFrame, end) -> DataFrame:
+                             term_stats: DataFrame) -> DataFrame:
     """Keyword rows (status SEARCH_KW) from shopping ad groups' search-term
     statistics; alternate field names are accepted and blank terms dropped.
 
-    shopping_adgroups(customer_id, campaign_id, campaign_name, adgroup_id,
+    accounts(brand, customer_id, end_date); undated terms take the
+    account's ``end_date``.  shopping_adgroups(customer_id, campaign_id, campaign_name, adgroup_id,
     adgroup_name); term_stats(adgroup_id, searchKeyword | keyword, date,
     nccKeywordId, impCnt, clkCnt, salesAmt, purchaseCcnt | ccnt,
     purchaseConvAmt | convAmt, ctr, cpc, avgRnk).
@@ -354,7 +357,8 @@ def normalize_shopping_terms(accounts: DataFrame, shopping_adgroups: DataFrame,
     groups = shopping_adgroups.join(accounts, "customer_id")
     j = groups.join(stats, "adgroup_id")
     return j.select(
-        F.coalesce(F.to_date(F.nullif("_date", F.lit(""))), F.lit(end).cast("date")).alias("event_date"),
+        F.coalesce(F.to_date(F.nullif("_date", F.lit(""))), F.col("end_date").cast("date"))
+        .alias("event_date"),
         "brand", F.col("customer_id").cast("string").alias("customer_id"), "campaign_id",
         "campaign_name", F.lit("SHOPPING").alias("campaign_type"), "adgroup_id", "adgroup_name",
         F.coalesce(F.col("_kid"), F.lit("")).alias("keyword_id"), F.col("_term").alias("keyword"),

@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def swap_in(spark: SparkSession, staging: str, target: str) -> str:
     """Move a finished staging folder to ``target``; the old target, if
     any, is renamed aside first.  Returns the aside name or ''."""
@@ -165,3 +170,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     return df.groupBy(*keys).agg(packed).select(
         *keys, *[F.col(f"_best.{c}").alias(c) for c in [order_col, *rest]]
     ).select(*df.columns)
+
+
+def save_model(model, path: str) -> str:
+    """Save an MLlib model to a staging folder and swap it in."""
+    spark = model_session()
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    model.save(staging)
+    swap_in(spark, staging, path)
+    return path
+
+
+def model_session() -> SparkSession:
+    active = SparkSession.getActiveSession()
+    if active is None:
+        raise RuntimeError("no active Spark session")
+    return active

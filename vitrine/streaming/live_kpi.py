@@ -90,8 +90,9 @@ def start_live_kpis(spark: SparkSession, events_path: str, schema, store_path: s
                     max_files_per_trigger: int | None = None, file_glob: str | None = None):
     """Start the stream over the files landing in ``events_path`` (a
     folder; ``file_glob`` picks the export's files when the folder holds
-    other tables too).  Returns the StreamingQuery."""
-    reader = spark.readStream.schema(schema)
+    other tables too).  Files in sub-folders (one per landed shard) are
+    picked up too.  Returns the StreamingQuery."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

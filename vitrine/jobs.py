@@ -482,7 +482,7 @@ def weekday_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_movers(spark: SparkSession, data_dir: str, n: int = 10, as_of=AS_OF) -> DataFrame:
     return reports_search.keyword_movers(keyword_trend(spark, data_dir, as_of),
-                                         _t(spark, data_dir, "search_ads"), n)
+                                         search_performance(spark, data_dir, as_of), n)
 
 
 # Models ------------------------------------------------------------------------

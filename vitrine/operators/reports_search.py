@@ -375,36 +375,56 @@ def weekday_efficiency(daily_mart: DataFrame) -> DataFrame:
 
 # R34 -----------------------------------------------------------------------
 
-def keyword_movers(trend_mart: DataFrame, search_ads: DataFrame, n: int = 10,
+def keyword_movers(trend_mart: DataFrame, search_mart: DataFrame, n: int = 10,
                    min_changes: int = 5, min_dates: int = 14, min_revenue: float = 1_000) -> DataFrame:
-    """Top rising (> 5%) and falling (< −5%) keywords from each keyword's
-    latest trend row; when fewer than ``min_changes`` keywords moved and
-    there are enough dates, the last seven dates are recomputed against
-    the seven before from the raw keyword rows instead."""
+    """Top rising (> 5%) and falling (< −5%) keywords.
+
+    The trend path takes each keyword's latest trend row and its weekly
+    revenue change.  When fewer than ``min_changes`` keywords moved and the
+    performance mart spans at least ``min_dates`` dates, the last seven of
+    those dates are recomputed against the seven before from the mart's
+    keyword rows instead, skipping keywords under ``min_revenue`` in both
+    windows; growth from 0 counts as 100%.
+    """
     key = ["keyword", "campaign_name"]
-    latest = trend_mart.groupBy(*key).agg(
-        F.max_by(F.col("rev_wow_pct"), F.col("event_date")).alias("change_pct"))
-    moved = latest.agg(F.count_if(F.coalesce(F.col("change_pct"), F.lit(0.0)) != 0).alias("_moved"))
-    kw = search_ads.filter(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
-    dates = kw.select("event_date").distinct()
+    latest = (trend_mart.filter(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
+              .groupBy(*key).agg(F.max_by(F.struct("revenue", "rev_wow_pct", "rev_7d_avg"),
+                                          "event_date").alias("_l")))
+    cur = F.coalesce(F.col("_l.revenue"), F.lit(0.0))
+    wow = F.coalesce(F.col("_l.rev_wow_pct"), F.lit(0.0))
+    trend = latest.select(
+        *key, cur.alias("current_revenue"),
+        F.when(wow != 0, cur / (1 + wow / 100)).otherwise(F.coalesce(F.col("_l.rev_7d_avg"),
+                                                                     F.lit(0.0)))
+        .alias("previous_revenue"),
+        wow.alias("change_pct")).filter((F.col("current_revenue") > 0) | (F.col("change_pct") != 0))
+    moved = trend.agg(F.count_if(F.col("change_pct") != 0).alias("_moved"))
+    dates = search_mart.select("event_date").distinct()
     # One row per calendar date: bounded by the calendar.
     dates = dates.withColumn("_r", F.row_number().over(Window.orderBy(F.col("event_date").desc())))
     n_dates = dates.agg(F.count(F.lit(1)).alias("_dates"))
+    kw = search_mart.filter(F.col("keyword").isNotNull() & (F.col("keyword") != ""))
     rows = kw.join(F.broadcast(dates.filter(F.col("_r") <= 14)), "event_date")
     recomputed = rows.groupBy(*key).agg(
-        F.sum(F.when(F.col("_r") <= 7, _z("conversion_value"))).cast("double").alias("r"),
-        F.sum(F.when(F.col("_r") > 7, _z("conversion_value"))).cast("double").alias("p"))
-    recomputed = recomputed.filter((F.col("r") >= min_revenue) | (F.col("p") >= min_revenue))
-    recomputed = recomputed.select(*key, F.when(F.col("p") == 0, F.lit(100.0))
-                                   .otherwise((F.col("r") - F.col("p")) / F.col("p") * 100)
-                                   .alias("change_pct"))
+        F.coalesce(F.sum(F.when(F.col("_r") <= 7, _z("revenue"))), F.lit(0)).cast("double")
+        .alias("current_revenue"),
+        F.coalesce(F.sum(F.when(F.col("_r") > 7, _z("revenue"))), F.lit(0)).cast("double")
+        .alias("previous_revenue"))
+    recomputed = recomputed.filter((F.col("current_revenue") >= min_revenue)
+                                   | (F.col("previous_revenue") >= min_revenue))
+    recomputed = recomputed.withColumn(
+        "change_pct", F.when(F.col("previous_revenue") > 0,
+                             (F.col("current_revenue") - F.col("previous_revenue"))
+                             / F.col("previous_revenue") * 100)
+        .when(F.col("current_revenue") > 0, F.lit(100.0)).otherwise(F.lit(0.0)))
     switch = moved.crossJoin(n_dates).select(
         ((F.col("_moved") < min_changes) & (F.col("_dates") >= min_dates)).alias("_recompute"))
-    a = latest.crossJoin(F.broadcast(switch)).filter(~F.col("_recompute")) \
-        .select(*key, "change_pct", F.lit("trend").alias("source"))
+    cols = [*key, "current_revenue", "previous_revenue", "change_pct"]
+    a = trend.crossJoin(F.broadcast(switch)).filter(~F.col("_recompute")) \
+        .select(*cols, F.lit("trend").alias("source"))
     b = recomputed.crossJoin(F.broadcast(switch)).filter(F.col("_recompute")) \
-        .select(*key, "change_pct", F.lit("recomputed").alias("source"))
-    rows = a.unionByName(b)
+        .select(*cols, F.lit("recomputed").alias("source"))
+    rows = a.unionByName(b).filter((F.col("current_revenue") > 0) | (F.col("previous_revenue") > 0))
     direction = first_match([(F.col("change_pct") > 5, "rising"), (F.col("change_pct") < -5, "falling")],
                             None)
     rows = rows.withColumn("direction", direction).filter(F.col("direction").isNotNull())
@@ -412,4 +432,4 @@ def keyword_movers(trend_mart: DataFrame, search_ads: DataFrame, n: int = 10,
         F.when(F.col("direction") == "rising", -F.col("change_pct")).otherwise(F.col("change_pct")),
         *key)
     return (rows.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") <= n)
-            .select("direction", "rank", *key, "change_pct", "source"))
+            .select("direction", "rank", *cols, "source"))

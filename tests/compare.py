@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
@@ -23,23 +25,21 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return ",".join(str(_norm(x)) for x in list(v))
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "isoformat"):
+        if getattr(v, "tzinfo", None) is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         text = v.isoformat()
         if text.endswith("T00:00:00"):
             return text[:10]
         return text
-    if isinstance(v, (list, tuple)):
-        return ",".join(str(x) for x in v)
-    try:
-        import decimal
-        if isinstance(v, decimal.Decimal):
-            return float(v)
-    except ImportError:
-        pass
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item"):
         return v.item()
     return v

@@ -52,7 +52,7 @@ def flatten_events(spark: SparkSession, data_dir: str, out: str | None = None) -
     return it read back."""
     path = _target(spark, out, "flat_events")
     sinks.write_mart(web.flatten_events(_events(spark, data_dir)), path,
-                     partition_by=["local_date"])
+                     partition_by=["local_date"], spread=True)
     return spark.read.parquet(path).select(*web.FLAT_COLUMNS)
 
 

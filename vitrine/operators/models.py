@@ -134,6 +134,7 @@ def fit_user_clusters(features: DataFrame, k: int = 4, seed: int = 42) -> Pipeli
     cols = [F.col(c).cast("double").alias(f"{c}_f") for c in RFM_FEATURES]
     data = features.select("user_pseudo_id", *cols)
     names = [f"{c}_f" for c in RFM_FEATURES]
+    data = data.persist()
     pipe = Pipeline(stages=[
         Imputer(inputCols=names, outputCols=[f"{n}_i" for n in names], strategy="mean"),
         VectorAssembler(inputCols=[f"{n}_i" for n in names], outputCol="_raw"),
@@ -141,7 +142,9 @@ def fit_user_clusters(features: DataFrame, k: int = 4, seed: int = 42) -> Pipeli
         KMeans(featuresCol="_std", predictionCol="_cluster", k=k, seed=seed, maxIter=100,
                tol=1e-9),
     ])
-    return pipe.fit(data)
+    model = pipe.fit(data)
+    data.unpersist()
+    return model
 
 
 def assign_user_clusters(features: DataFrame, model: PipelineModel) -> DataFrame:
@@ -188,6 +191,7 @@ def fit_propensity(sessions: DataFrame, seed: int = 42) -> PipelineModel:
     Each class is weighted n / (2 × its count).  The cart-count coefficient
     is bounded below by 0, so more cart events never lower the score.
     """
+    sessions = sessions.persist()
     counts = {r["label"]: r["n"] for r in
               sessions.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len([c for c in counts if c is not None]) < 2:
@@ -208,14 +212,17 @@ def fit_propensity(sessions: DataFrame, seed: int = 42) -> PipelineModel:
         VectorAssembler(inputCols=[f"{c}_i" for c in numeric] + ["_dev_v"], outputCol="_x",
                         handleInvalid="keep"),
     ]).fit(data)
-    assembled = features.transform(data)
+    assembled = features.transform(data).persist()
     n_features = assembled.select("_x").first()["_x"].size
     # The assembled vector starts with the numeric features in ``numeric`` order.
     lower = [-1e12] * n_features
     lower[numeric.index("add_to_cart_events")] = 0.0
     lr = LogisticRegression(featuresCol="_x", labelCol="label", weightCol="_w", maxIter=200,
                             lowerBoundsOnCoefficients=Matrices.dense(1, n_features, lower))
-    return PipelineModel(stages=[*features.stages, lr.fit(assembled)])
+    model = PipelineModel(stages=[*features.stages, lr.fit(assembled)])
+    assembled.unpersist()
+    sessions.unpersist()
+    return model
 
 
 def score_propensity(sessions: DataFrame, model: PipelineModel) -> DataFrame:

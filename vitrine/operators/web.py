@@ -44,11 +44,18 @@ def _d(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+STAGING_MARKER = "event_us"
+
+
 def flatten(web_events: DataFrame) -> DataFrame:
     """All typed fields of the export, plus the shard columns and raw time.
 
     A missing bag key gives NULL.  Strings are kept exactly as exported.
+    A frame that is already flat (the staging table written by the mart
+    refresh) is returned unchanged, so every mart reads either source.
     """
+    if STAGING_MARKER in web_events.columns and "event_params" not in web_events.columns:
+        return web_events
     ts = F.col("event_timestamp")
     return web_events.select(
         "shard_date", "is_intraday",

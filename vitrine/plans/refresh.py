@@ -12,6 +12,7 @@ failed or skipped mart are skipped and reported.
 from __future__ import annotations
 
 import time
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -119,10 +120,15 @@ def _closure(specs: dict[str, MartSpec], wanted: Iterable[str]) -> set[str]:
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, out_root: str, only=None, skip=(),
-                  as_of=AS_OF, day=DEFAULT_DAY) -> DataFrame:
+                  as_of=AS_OF, day=DEFAULT_DAY, parallel: int = 4) -> DataFrame:
     """Rebuild the chosen marts (``only``, with the marts they need; all
     by default, minus ``skip``) under ``out_root``; returns one status row
-    per mart: ok, failed (with the error) or skipped (with the reason)."""
+    per mart: ok, failed (with the error) or skipped (with the reason).
+
+    Marts whose inputs are ready are submitted as concurrent Spark jobs
+    (``parallel`` at a time), so small marts fill the cores that one mart
+    leaves idle; a mart starts only after every mart it reads is written.
+    """
     specs = mart_specs(as_of, day)
     by_name = {s.name: s for s in specs}
     chosen = _closure(by_name, only) if only else set(by_name)
@@ -130,28 +136,54 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_root: str, only=None,
     tables: dict[str, DataFrame] = {}
     status: dict[str, str] = {}
     rows = []
-    for spec in specs:
-        if spec.name not in chosen:
-            continue
-        bad = [d for d in spec.deps if status.get(d) != "ok"]
-        if bad:
-            status[spec.name] = "skipped"
-            rows.append((spec.name, "skipped", f"needs {', '.join(bad)}", 0.0, None))
-            continue
+    root = out_root.rstrip("/")
+    if any("web_events" in by_name[n].tables for n in chosen):
+        # Flatten the nested export once; every web mart then reads flat,
+        # pruned columns of the staging table instead of decoding the bags.
         start = time.time()
-        path = f"{out_root.rstrip('/')}/{spec.name}"
-        try:
-            inputs = {n: tables[n] for n in spec.deps}
-            for name in spec.tables:
-                inputs[name] = read_table(spark, data_dir, name)
-            sinks.write_mart(spec.build(inputs), path, spec.partition_by, spec.cluster_by)
-            tables[spec.name] = spark.read.parquet(path)
-            status[spec.name] = "ok"
-            rows.append((spec.name, "ok", None, time.time() - start, path))
-        except Exception as exc:  # a failed mart is reported, the rest still run
-            status[spec.name] = "failed"
-            rows.append((spec.name, "failed", f"{type(exc).__name__}: {exc}"[:500],
-                         time.time() - start, None))
+        staging = f"{root}/flat_events"
+        sinks.write_mart(web.flatten(read_table(spark, data_dir, "web_events")), staging,
+                         partition_by=["shard_date"], spread=True)
+        tables["web_events"] = spark.read.parquet(staging)
+        rows.append(("flat_events", "ok", None, time.time() - start, staging))
+
+    def build(spec: MartSpec, inputs: dict) -> tuple[DataFrame, float]:
+        start = time.time()
+        path = f"{root}/{spec.name}"
+        sinks.write_mart(spec.build(inputs), path, spec.partition_by, spec.cluster_by)
+        return spark.read.parquet(path), time.time() - start
+
+    pending = [s for s in specs if s.name in chosen]
+    running: dict = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        while pending or running:
+            for spec in list(pending):
+                bad = [d for d in spec.deps
+                       if d not in chosen or status.get(d) in ("failed", "skipped")]
+                if bad:
+                    pending.remove(spec)
+                    status[spec.name] = "skipped"
+                    rows.append((spec.name, "skipped", f"needs {', '.join(bad)}", 0.0, None))
+                elif all(status.get(d) == "ok" for d in spec.deps):
+                    pending.remove(spec)
+                    inputs = {n: tables[n] for n in spec.deps}
+                    for name in spec.tables:
+                        inputs[name] = (tables[name] if name in tables
+                                        else read_table(spark, data_dir, name))
+                    running[pool.submit(build, spec, inputs)] = (spec, time.time())
+            if not running:
+                continue
+            done, _ = wait(list(running), return_when=FIRST_COMPLETED)
+            for fut in done:
+                spec, started = running.pop(fut)
+                try:
+                    tables[spec.name], seconds = fut.result()
+                    status[spec.name] = "ok"
+                    rows.append((spec.name, "ok", None, seconds, f"{root}/{spec.name}"))
+                except Exception as exc:  # a failed mart is reported, the rest still run
+                    status[spec.name] = "failed"
+                    rows.append((spec.name, "failed", f"{type(exc).__name__}: {exc}"[:500],
+                                 time.time() - started, None))
     return spark.createDataFrame(
         rows, "mart string, status string, error string, seconds double, path string")
 

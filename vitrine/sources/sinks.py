@@ -50,17 +50,20 @@ def swap_in(spark: SparkSession, staging: str, target: str) -> str:
 
 
 def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-               cluster_by: Sequence[str] = (), fmt: str = "parquet") -> str:
+               cluster_by: Sequence[str] = (), fmt: str = "parquet", spread: bool = False) -> str:
     """Replace the table at ``path``, partitioned and clustered.
 
-    Rows are hash-partitioned on the partition columns so each task writes
-    whole date folders (few files per folder), and sorted within each task
-    by the clustering columns so readers can skip row groups.
+    Marts (aggregated, small per day) are hash-partitioned on the partition
+    columns so each task writes whole date folders and each folder gets few
+    files.  Event-level tables pass ``spread=True``: rows stay in their
+    tasks (a hot day is written by many tasks instead of one) and are only
+    sorted within each task.  Rows are sorted by the clustering columns so
+    readers can skip row groups.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     out = df
-    if partition_by:
+    if partition_by and not spread:
         out = out.repartition(*[F.col(c) for c in partition_by])
     if partition_by or cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)

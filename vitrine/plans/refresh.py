@@ -149,6 +149,9 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_root: str, only=None,
 
     def build(spec: MartSpec, inputs: dict) -> tuple[DataFrame, float]:
         start = time.time()
+        for name in spec.tables:
+            if name not in inputs:
+                inputs[name] = read_table(spark, data_dir, name)
         path = f"{root}/{spec.name}"
         sinks.write_mart(spec.build(inputs), path, spec.partition_by, spec.cluster_by)
         return spark.read.parquet(path), time.time() - start
@@ -166,10 +169,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_root: str, only=None,
                     rows.append((spec.name, "skipped", f"needs {', '.join(bad)}", 0.0, None))
                 elif all(status.get(d) == "ok" for d in spec.deps):
                     pending.remove(spec)
-                    inputs = {n: tables[n] for n in spec.deps}
-                    for name in spec.tables:
-                        inputs[name] = (tables[name] if name in tables
-                                        else read_table(spark, data_dir, name))
+                    inputs = {n: tables[n] for n in (*spec.deps, *spec.tables) if n in tables}
                     running[pool.submit(build, spec, inputs)] = (spec, time.time())
             if not running:
                 continue

@@ -54,7 +54,8 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
 
 def _key(row):
     return tuple((0, "") if v is None else
-                 (1, round(v, 4)) if isinstance(v, float) else (2, str(v)) for v in row)
+                 (1, round(float(v), 4)) if isinstance(v, (int, float)) and not isinstance(v, bool)
+                 else (2, str(v)) for v in row)
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame, rel=1e-9, abs_tol=1e-6):

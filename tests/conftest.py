@@ -46,3 +46,12 @@ def sf0001() -> str:
 @pytest.fixture()
 def tmp_out():
     return tempfile.mkdtemp(prefix="vitrine-test-")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder beside the scale folders")
+    return path

@@ -1,6 +1,15 @@
 -- One row per watched competitor and ad, from its latest fetch.
 WITH h AS (
-  SELECT *, row_number() OVER (PARTITION BY competitor_name, ad_id ORDER BY fetched_at DESC) AS rn
+  -- Hits tied on fetched_at: the greatest remaining columns in table order, NULL lowest.
+  SELECT *, row_number() OVER (
+    PARTITION BY competitor_name, ad_id
+    ORDER BY fetched_at DESC, page_id DESC NULLS LAST, page_name DESC NULLS LAST, search_keyword DESC NULLS LAST, ad_creation_time DESC NULLS LAST,
+           ad_delivery_start_time DESC NULLS LAST, ad_delivery_stop_time DESC NULLS LAST,
+           ad_creative_bodies DESC NULLS LAST, ad_creative_link_titles DESC NULLS LAST,
+           ad_creative_link_captions DESC NULLS LAST, ad_creative_link_descriptions DESC NULLS LAST,
+           publisher_platforms DESC NULLS LAST, impressions DESC NULLS LAST, spend DESC NULLS LAST,
+           currency DESC NULLS LAST, target_ages DESC NULLS LAST, target_gender DESC NULLS LAST,
+           languages DESC NULLS LAST, ad_snapshot_url DESC NULLS LAST) AS rn
   FROM library_ads WHERE competitor_name IS NOT NULL
 ), l AS (SELECT * FROM h WHERE rn = 1)
 SELECT competitor_name, ad_id, page_id, page_name, ad_creation_time,

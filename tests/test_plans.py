@@ -45,3 +45,12 @@ def test_scan_reads_only_used_columns(spark, sf0001):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     for unused in ("user_properties", "geo", "device", "traffic_source"):
         assert unused not in scan.split("ReadSchema")[1]
+
+
+@pytest.mark.parametrize("name", ["keyword_segments", "keyword_movers", "gap_opportunities"])
+def test_top_n_per_group_limits_before_the_shuffle(spark, sf0001, name):
+    # A partial group limit on the map side keeps at most n rows per group and
+    # task, so a group holding most of the rows is never sorted whole in one task.
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)

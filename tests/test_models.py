@@ -13,8 +13,14 @@ from vitrine.operators import models
 from vitrine.sources.tables import read_table
 
 
-def test_anomaly_laws_on_the_export(spark, sf001):
-    scored, model = models.revenue_anomalies(read_table(spark, sf001, "web_events"))
+@pytest.fixture(params=["sf001", "odd"])
+def tables(request):
+    """The regular tables and the copy with NULLs, repeated rows and keys."""
+    return request.getfixturevalue(request.param)
+
+
+def test_anomaly_laws_on_the_export(spark, tables):
+    scored, model = models.revenue_anomalies(read_table(spark, tables, "web_events"))
     rows = scored.collect()
     assert rows
     for r in rows:
@@ -39,8 +45,8 @@ def test_planted_spike_is_flagged(spark):
     assert len(flagged) == 1
 
 
-def test_clusters_are_nearest_centroids(spark, sf001):
-    feats = models.buyer_features(read_table(spark, sf001, "web_events"))
+def test_clusters_are_nearest_centroids(spark, tables):
+    feats = models.buyer_features(read_table(spark, tables, "web_events"))
     model = models.fit_user_clusters(feats)
     out = models.assign_user_clusters(feats, model)
     assert out.count() == feats.count()
@@ -61,8 +67,8 @@ def test_clusters_are_nearest_centroids(spark, sf001):
     assert order == sorted(order)
 
 
-def test_propensity_scores_and_cart_monotonicity(spark, sf001):
-    events = read_table(spark, sf001, "web_events")
+def test_propensity_scores_and_cart_monotonicity(spark, tables):
+    events = read_table(spark, tables, "web_events")
     scored, model = models.purchase_propensity(events)
     rows = scored.collect()
     assert rows and all(0.0 <= r.purchase_probability <= 1.0 for r in rows)

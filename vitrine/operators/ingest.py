@@ -279,6 +279,15 @@ def _stat_values(prefix: str = "") -> list[Column]:
     ]
 
 
+def _one_per_id(entities: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """An entity list with each id once.  Copies of an id (a page fetched
+    twice, a field missing from one copy) keep, per field, the greatest
+    non-NULL value, so joining stats to the list never repeats a stat row.
+    A grouped aggregation: combined map-side, however many copies an id has."""
+    rest = [c for c in entities.columns if c not in ids]
+    return entities.groupBy(*ids).agg(*[F.max(c).alias(c) for c in rest])
+
+
 def normalize_search_stats(accounts: DataFrame, campaigns: DataFrame, daily_stats: DataFrame,
                            adgroups: DataFrame, keywords: DataFrame,
                            keyword_stats: DataFrame) -> DataFrame:
@@ -294,7 +303,8 @@ def normalize_search_stats(accounts: DataFrame, campaigns: DataFrame, daily_stat
     campaign stats are dropped; keyword totals are dated on the account's
     ``start_date``, the first day of the period.
     """
-    camp = campaigns.join(accounts, "customer_id").select(
+    camp = _one_per_id(campaigns, ["customer_id", "nccCampaignId"]).join(
+        _one_per_id(accounts, ["customer_id"]), "customer_id").select(
         "brand", "start_date", F.col("customer_id").cast("string").alias("customer_id"),
         F.coalesce(F.col("nccCampaignId"), F.lit("")).alias("campaign_id"),
         F.coalesce(F.col("name"), F.lit("(unnamed)")).alias("campaign_name"),
@@ -308,10 +318,12 @@ def normalize_search_stats(accounts: DataFrame, campaigns: DataFrame, daily_stat
         empty.alias("keyword_id"), empty.alias("keyword"), empty.alias("keyword_status"),
         F.lit(0.0).alias("bid_amt"), *_stat_values(),
         F.lit(None).cast("string").alias("device"), F.lit("campaign").alias("grain"))
-    groups = adgroups.select(F.col("nccCampaignId").alias("campaign_id"),
+    groups = _one_per_id(adgroups, ["nccCampaignId", "nccAdgroupId"]).select(
+                             F.col("nccCampaignId").alias("campaign_id"),
                              F.col("nccAdgroupId").alias("adgroup_id"),
                              F.coalesce(F.col("name"), F.lit("(unnamed)")).alias("adgroup_name"))
-    kws = (keywords.filter(F.col("nccKeywordId").isNotNull() & (F.col("nccKeywordId") != ""))
+    kws = (_one_per_id(keywords, ["nccAdgroupId", "nccKeywordId"])
+           .filter(F.col("nccKeywordId").isNotNull() & (F.col("nccKeywordId") != ""))
            .select(F.col("nccAdgroupId").alias("adgroup_id"),
                    F.col("nccKeywordId").alias("keyword_id"),
                    F.coalesce(F.col("keyword"), F.lit("")).alias("keyword"),
@@ -354,7 +366,8 @@ def normalize_shopping_terms(accounts: DataFrame, shopping_adgroups: DataFrame,
         F.coalesce(opt("purchaseConvAmt"), opt("convAmt")).alias("purchaseConvAmt"),
         opt("ctr").alias("ctr"), opt("cpc").alias("cpc"), opt("avgRnk").alias("avgRnk"),
     ).filter(F.col("_term").isNotNull())
-    groups = shopping_adgroups.join(accounts, "customer_id")
+    groups = _one_per_id(shopping_adgroups, ["customer_id", "campaign_id", "adgroup_id"]).join(
+        _one_per_id(accounts, ["customer_id"]), "customer_id")
     j = groups.join(stats, "adgroup_id")
     return j.select(
         F.coalesce(F.to_date(F.nullif("_date", F.lit(""))), F.col("end_date").cast("date"))

@@ -113,3 +113,37 @@ def test_actions_are_picked_and_summed(spark):
                             True).alias("p")).first()
     assert r.s == 4
     assert r.p == 0
+
+
+def test_search_stats_count_each_stat_once_when_entities_repeat(spark):
+    s = "string"
+    accounts = spark.createDataFrame([("shop", "7", "2026-10-01")],
+                                     "brand string, customer_id string, start_date string")
+    # The campaign, its ad group and its keyword are each listed twice; one copy lacks a name.
+    campaigns = spark.createDataFrame(
+        [("7", "c1", "spring", "WEB_SITE"), ("7", "c1", None, "WEB_SITE")],
+        f"customer_id {s}, nccCampaignId {s}, name {s}, campaignTp {s}")
+    stat_cols = f"impCnt {s}, clkCnt {s}, salesAmt {s}, purchaseCcnt {s}, purchaseConvAmt {s}, " \
+                f"ctr {s}, cpc {s}, avgRnk {s}"
+    daily = spark.createDataFrame(
+        [("c1", "2026-10-01", "100", "5", "500", "1", "9000", "5.0", "100", "2.0"),
+         ("c1", "2026-10-02", "80", "4", "400", "0", "0", "5.0", "100", "2.5")],
+        f"nccCampaignId {s}, dateStart {s}, {stat_cols}")
+    adgroups = spark.createDataFrame([("c1", "g1", "group"), ("c1", "g1", None)],
+                                     f"nccCampaignId {s}, nccAdgroupId {s}, name {s}")
+    keywords = spark.createDataFrame([("g1", "k1", "serum", "ELIGIBLE", "70"),
+                                      ("g1", "k1", "serum", None, "70")],
+                                     f"nccAdgroupId {s}, nccKeywordId {s}, keyword {s}, "
+                                     f"status {s}, bidAmt {s}")
+    kw_stats = spark.createDataFrame([("k1", "50", "3", "210", "1", "9000", "6.0", "70", "1.5")],
+                                     f"nccKeywordId {s}, {stat_cols}")
+    rows = ingest.normalize_search_stats(accounts, campaigns, daily, adgroups, keywords,
+                                         kw_stats).collect()
+    by_grain = {}
+    for r in rows:
+        by_grain.setdefault(r.grain, []).append(r)
+    assert sorted(r.impressions for r in by_grain["campaign"]) == [80, 100]
+    assert {r.campaign_name for r in rows} == {"spring"}
+    [kw] = by_grain["keyword"]
+    assert (kw.impressions, kw.adgroup_name, kw.keyword_status) == (50, "group", "ELIGIBLE")
+    assert kw.event_date == dt.date(2026, 10, 1)

@@ -15,10 +15,11 @@ than incremented:
 * nothing is ever overwritten: each batch attempt appends its store slice
   and the fresh rows of the days it touched under its own batch id and a
   unique attempt id; readers take, per day, the row of the latest batch.
-  A batch replayed after a failure recomputes the same rows.
+  A batch replayed after a failure recomputes the same rows, and files left
+  by a failed attempt only repeat events, which count once.
 
-State grows with the events of the retained days, partitioned by day, and
-each batch reads only the partitions of the days it touched.
+State grows with the events of the retained days, stored by day first, and
+each batch lists and reads only the folders of the days it touched.
 """
 
 from __future__ import annotations
@@ -71,15 +72,25 @@ class LiveKpiSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        attempt = uuid.uuid4().hex[:12]
-        slice_path = f"{self.store_path}/batch_id={batch_id}/attempt={attempt}"
-        project_events(batch).write.mode("errorifexists").partitionBy("local_date").parquet(slice_path)
-        written = spark.read.parquet(slice_path)
-        # One value per calendar day the batch touched.
-        days = [r["local_date"] for r in written.select("local_date").distinct().collect()]
-        if not days:
-            return
-        store = spark.read.parquet(self.store_path).filter(F.col("local_date").isin(days))
+        # A letter first, so the folder value is always read back as text.
+        attempt = "a" + uuid.uuid4().hex[:12]
+        rows = project_events(batch).persist()
+        try:
+            # One value per calendar day the batch touched.
+            days = sorted(r["local_date"] for r in rows.select("local_date").distinct().collect()
+                          if r["local_date"] is not None)
+            if not days:
+                return
+            # Store layout local_date=D/batch_id=N/attempt=X: a batch appends its
+            # own folders and later reads only the folders of the days it touched,
+            # so the listing does not grow with the number of batches run.
+            (rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)})
+             .write.mode("append").partitionBy("local_date", "batch_id", "attempt")
+             .parquet(self.store_path))
+        finally:
+            rows.unpersist()
+        store = (spark.read.option("basePath", self.store_path)
+                 .parquet(*[f"{self.store_path}/local_date={d.isoformat()}" for d in days]))
         fresh = day_kpis(store)
         (fresh.write.mode("errorifexists")
          .parquet(f"{self.results_path}/batch_id={batch_id}/attempt={attempt}"))

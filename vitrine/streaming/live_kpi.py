@@ -89,8 +89,10 @@ class LiveKpiSink:
              .parquet(self.store_path))
         finally:
             rows.unpersist()
+        # One glob over the touched days: a single path, so no separate listing job.
+        touched = ",".join(d.isoformat() for d in days)
         store = (spark.read.option("basePath", self.store_path)
-                 .parquet(*[f"{self.store_path}/local_date={d.isoformat()}" for d in days]))
+                 .parquet(f"{self.store_path}/local_date={{{touched}}}"))
         fresh = day_kpis(store)
         (fresh.write.mode("errorifexists")
          .parquet(f"{self.results_path}/batch_id={batch_id}/attempt={attempt}"))

@@ -102,7 +102,8 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
     """Bytes (binary) that the token ids stand for; missing ids give no bytes."""
     @F.arrow_udf("binary")
     def bytes_of(column: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(tokens.__getitem__, row.values.to_pylist())) if row.is_valid else b""
-                         for row in column], pa.binary())
+        flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+        return pa.array([b"".join(map(tokens.__getitem__, flat[a:b].tolist()))
+                         for a, b in zip(ends, ends[1:])], pa.binary())
 
     return bytes_of(ids)

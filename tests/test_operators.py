@@ -6,8 +6,10 @@ All rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,35 +117,99 @@ def test_actions_are_picked_and_summed(spark):
     assert r.p == 0
 
 
-def test_search_stats_count_each_stat_once_when_entities_repeat(spark):
-    s = "string"
-    accounts = spark.createDataFrame([("shop", "7", "2026-10-01")],
-                                     "brand string, customer_id string, start_date string")
-    # The campaign, its ad group and its keyword are each listed twice; one copy lacks a name.
-    campaigns = spark.createDataFrame(
-        [("7", "c1", "spring", "WEB_SITE"), ("7", "c1", None, "WEB_SITE")],
-        f"customer_id {s}, nccCampaignId {s}, name {s}, campaignTp {s}")
-    stat_cols = f"impCnt {s}, clkCnt {s}, salesAmt {s}, purchaseCcnt {s}, purchaseConvAmt {s}, " \
-                f"ctr {s}, cpc {s}, avgRnk {s}"
-    daily = spark.createDataFrame(
-        [("c1", "2026-10-01", "100", "5", "500", "1", "9000", "5.0", "100", "2.0"),
-         ("c1", "2026-10-02", "80", "4", "400", "0", "0", "5.0", "100", "2.5")],
-        f"nccCampaignId {s}, dateStart {s}, {stat_cols}")
-    adgroups = spark.createDataFrame([("c1", "g1", "group"), ("c1", "g1", None)],
-                                     f"nccCampaignId {s}, nccAdgroupId {s}, name {s}")
-    keywords = spark.createDataFrame([("g1", "k1", "serum", "ELIGIBLE", "70"),
-                                      ("g1", "k1", "serum", None, "70")],
-                                     f"nccAdgroupId {s}, nccKeywordId {s}, keyword {s}, "
-                                     f"status {s}, bidAmt {s}")
-    kw_stats = spark.createDataFrame([("k1", "50", "3", "210", "1", "9000", "6.0", "70", "1.5")],
-                                     f"nccKeywordId {s}, {stat_cols}")
-    rows = ingest.normalize_search_stats(accounts, campaigns, daily, adgroups, keywords,
-                                         kw_stats).collect()
-    by_grain = {}
-    for r in rows:
-        by_grain.setdefault(r.grain, []).append(r)
-    assert sorted(r.impressions for r in by_grain["campaign"]) == [80, 100]
-    assert {r.campaign_name for r in rows} == {"spring"}
-    [kw] = by_grain["keyword"]
-    assert (kw.impressions, kw.adgroup_name, kw.keyword_status) == (50, "group", "ELIGIBLE")
-    assert kw.event_date == dt.date(2026, 10, 1)
+def test_search_stats_keep_every_fetch_and_count_repeats_once(spark):
+    def answers(day, name, shown):
+        """One fetch: the campaign and its keyword are listed twice, one copy incomplete."""
+        stats = {"impCnt": str(shown), "clkCnt": 5, "salesAmt": "500", "purchaseCcnt": 1, "purchaseConvAmt": 9000}
+        bodies = [
+            ("campaigns", "7", [{"nccCampaignId": "c1", "name": name, "campaignTp": "SHOPPING"},
+                                {"nccCampaignId": "c1", "campaignTp": "SHOPPING"}]),
+            ("adgroups", "c1", [{"nccAdgroupId": "g1", "name": "group"}, {"nccAdgroupId": "g1"}]),
+            ("keywords", "g1", [{"nccKeywordId": "k1", "keyword": "serum", "status": "ELIGIBLE"}] * 2),
+            ("daily_stats", "c1", {"data": [{"dateStart": f"2026-10-0{day}", **stats}, {"dateStart": "", **stats}]}),
+            ("keyword_stats", "k1", {"data": [{"id": "k1", **stats}]}),
+            ("keyword_stats", "k1", None),
+            ("term_stats", "g1", [{"searchKeyword": " balm ", **stats}, {"keyword": "oil", "date": "2026-10-02",
+                                   "impCnt": 3, "ccnt": 2, "convAmt": "70"}, {"searchKeyword": " ", **stats}])]
+        return [(dt.datetime(2026, 10, day + 7), kind, "shop", "7", entity, dt.date(2026, 10, day),
+                 dt.date(2026, 10, day + 6), json.dumps(body)) for kind, entity, body in bodies]
+
+    landed = answers(1, "spring", 100) + answers(2, "summer", 80)
+    payloads = spark.createDataFrame(
+        landed + landed[:3], "fetched_at timestamp, endpoint string, brand string, customer_id string, "
+        "entity_id string, since date, until date, body string")
+    rows = sorted((r.grain, r.campaign_name, r.event_date.day, r.impressions)
+                  for r in ingest.normalize_search_stats(payloads).collect())
+    assert rows == [("campaign", "spring", 1, 100), ("campaign", "summer", 2, 80),
+                    ("keyword", "spring", 1, 100), ("keyword", "summer", 2, 80)]
+    terms = sorted((r.campaign_name, r.keyword, r.event_date.day, r.conversions, r.conversion_value)
+                   for r in ingest.normalize_shopping_terms(payloads).collect())
+    assert terms == [("spring", "balm", 7, 1, 9000.0), ("spring", "oil", 2, 2, 70.0),
+                     ("summer", "balm", 8, 1, 9000.0), ("summer", "oil", 2, 2, 70.0)]
+
+
+def test_revised_and_odd_spend_records_count_once(spark):
+    def page(day, spend, value):
+        record = {"date_start": "2026-10-01", "ad_id": "a1", "campaign_name": "c", "spend": spend,
+                  "actions": [{"action_type": "purchase", "value": v} for v in ("2", value)],
+                  "action_values": [{"action_type": "purchase", "value": v} for v in ("50", value)]}
+        return (dt.datetime(2026, 10, day), "insights", "acc", json.dumps({"data": [record]}))
+
+    pages = spark.createDataFrame([page(2, "100", "1"), page(3, "120", "NaN"), page(3, "120", "NaN")],
+                                  "fetched_at timestamp, endpoint string, account_id string, body string")
+    [row] = ingest.normalize_ad_spend(pages).collect()
+    assert (row.spend_krw, row.platform_conversions, row.platform_revenue) == (120, 2, 50)
+    huge = spark.createDataFrame([page(2, "100", "1e30")], pages.schema)
+    assert ingest.normalize_ad_spend(huge).first().platform_conversions == 2
+
+
+def _creative_mart(spark, rows):
+    """Rows of (ad, ad set, day, spend, site revenue, platform revenue, clicks)."""
+    return spark.createDataFrame(rows, "ad_id string, adset_name string, event_date date, spend_krw double, "
+                                 "ga_revenue double, meta_purchase_value double, clicks long").select(
+        "*", F.lit(1000).cast("long").alias("impressions"), F.lit(1.0).alias("frequency"),
+        F.lit(1.0).alias("ga_avg_engagement_sec"),
+        *[F.lit(0).cast("long").alias(c) for c in ("ga_sessions", "ga_add_to_cart", "ga_checkouts",
+                                                   "ga_purchases", "meta_purchases", "reach")])
+
+
+def test_single_ads_are_not_judged_against_their_set(spark):
+    day = dt.date(2026, 10, 30)
+    mart = _creative_mart(spark, [("a1", "alone", day, 60_000.0, 0.0, 0.0, 1), ("b1", "pair", day, 60_000.0, 0.0, 0.0, 1),
+                                  ("b2", "pair", day, 60_000.0, 90_000.0, 0.0, 1), ("c1", "idle", day, 1.0, 0.0, 0.0, 1),
+                                  ("c2", "idle", day, 1.0, 0.0, 0.0, 1)])
+    found = {(r.adset_name, r.ad_id, r.finding) for r in reports_social.adset_findings(mart).collect()}
+    assert {f for f in found if f[2] in ("stop", "roas_gap")} == {("pair", "b1", "stop"), ("pair", None, "roas_gap")}
+
+
+def test_active_ads_without_delivery_stay_in_the_overview(spark):
+    mart = _creative_mart(spark, [("a1", "s", dt.date(2026, 10, 30), 100.0, 0.0, 50.0, 10)])
+    creatives = spark.createDataFrame([("a1", "ACTIVE"), ("a2", "ACTIVE"), ("a3", "PAUSED")],
+                                      "ad_id string, effective_status string").select(
+        "*", *[F.lit("x").alias(c) for c in ("ad_name", "body_text", "image_url")])
+    rows = reports_social.ad_overview(mart, creatives).filter("section = 'active_ad' and metric = 'spend_krw'")
+    assert {r.ad_id: r.value for r in rows.collect()} == {"a1": 100.0, "a2": 0.0}
+
+
+def test_a_failed_swap_keeps_the_old_table(spark, tmp_out):
+    target = f"{tmp_out}/table"
+    sinks.write_mart(spark.range(3), target)
+    with pytest.raises(OSError):
+        sinks.swap_in(spark, f"{tmp_out}/never-written", target)
+    assert spark.read.parquet(target).count() == 3
+    sinks.write_mart(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 5
+
+
+def test_a_day_with_most_rows_is_written_by_several_tasks(spark, tmp_out):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(200_000).select("id", F.uuid().alias("noise"),
+                                           F.when(F.col("id") % 10 == 0, "b").otherwise("a").alias("day"))
+        sinks.write_mart(rows, f"{tmp_out}/days", partition_by=["day"])
+    finally:
+        spark.conf.set(size, before)
+    files = spark.read.parquet(f"{tmp_out}/days").filter("day = 'a'").select(F.input_file_name()).distinct()
+    assert files.count() > 3

@@ -35,3 +35,12 @@ def test_a_failing_mart_does_not_stop_the_others(spark, sf0001, tmp_out):
     assert st["daily_kpi"] == "ok"
     assert st["creative_performance"] == "failed"
     assert st["creative_appeal"] == "skipped"
+
+
+def test_marts_without_events_survive_a_missing_export(spark, sf0001, tmp_out):
+    partial = os.path.join(tmp_out, "partial")
+    os.makedirs(partial)
+    os.symlink(os.path.join(sf0001, "search_ads.parquet"), os.path.join(partial, "search_ads.parquet"))
+    st = _status(refresh.refresh_marts(spark, partial, os.path.join(tmp_out, "out"),
+                                       only=["daily_kpi", "brand_summary"]))
+    assert st == {"flat_events": "failed", "daily_kpi": "skipped", "brand_summary": "ok"}

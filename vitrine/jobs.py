@@ -349,9 +349,11 @@ def asset_worklist(spark: SparkSession, data_dir: str,
 
 def load_ad_spend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the landed spend batch into ad_spend by (date, platform, ad)
-    and write the merged table."""
+    and write the merged table.  An empty batch writes nothing."""
     batch = ingest.normalize_ad_spend(_t(spark, data_dir, "ad_payloads"))
     target = _t(spark, data_dir, "ad_spend")
+    if batch.isEmpty():
+        return target.select(*ingest.SPEND_COLUMNS).distinct()
     merged = sinks.merge_by_key(target, batch, ["event_date", "platform", "ad_id"])
     path = _target(spark, out, "ad_spend")
     sinks.write_mart(merged, path, partition_by=["event_date"])
@@ -395,6 +397,16 @@ def load_search_ads(spark: SparkSession, data_dir: str, as_of=AS_OF, retention_d
     return spark.read.parquet(path).select(*ingest.SEARCH_COLUMNS)
 
 
+def normalize_search_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign-day and keyword-period rows of every landed search-ad fetch."""
+    return ingest.normalize_search_stats(_t(spark, data_dir, "search_payloads"))
+
+
+def shopping_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword rows from the search terms that shopping ads were shown for."""
+    return ingest.normalize_shopping_terms(_t(spark, data_dir, "search_payloads"))
+
+
 def search_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_load_audit(_t(spark, data_dir, "search_batches"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.config import FX_TO_KRW
 from vitrine.functions import pct
 from vitrine.sources.sinks import latest_per_key
-from vitrine.sources.tables import read_payload_records
+from vitrine.sources.tables import read_payload_records, read_search_records
 
 PURCHASE_ACTIONS = ("purchase", "omni_purchase", "offsite_conversion.fb_pixel_purchase")
 PIXEL_PURCHASE = "offsite_conversion.fb_pixel_purchase"
@@ -30,12 +30,14 @@ def _strip(c: Column) -> Column:
 
 
 def int_part(c: Column) -> Column:
-    """Integer part of a number string; NULL when it does not parse."""
-    return c.try_cast("double").cast("long")
+    """Integer part of a number string; NULL when it is no number or too large."""
+    return c.try_cast("double").try_cast("long")
 
 
 def num(c: Column) -> Column:
-    return c.try_cast("double")
+    """A finite number string's value; NULL for anything an amount cannot hold."""
+    value = c.try_cast("double")
+    return F.when(F.abs(value) < 1e18, value)
 
 
 # I2 ------------------------------------------------------------------------
@@ -111,10 +113,12 @@ SPEND_COLUMNS = ["event_date", "platform", "account_id", "account_name", "campai
 
 
 def normalize_ad_spend(payloads: DataFrame) -> DataFrame:
-    """Spend rows from landed insight and ad pages, with UTM tags attached."""
-    ins = read_payload_records(payloads, "insights").drop("page_account_id")
-    rec_cols = [c for c in ins.columns if c != "fetched_at"]
-    ins = ins.groupBy(*rec_cols).agg(F.max("fetched_at").alias("fetched_at"))
+    """Spend rows from landed insight and ad pages, with UTM tags attached.
+
+    One row per day and ad: a record that a later page revises counts with its latest
+    figures only, so spend is never added twice."""
+    ins = _distinct_records(read_payload_records(payloads, "insights").drop("page_account_id"),
+                            ["date_start", "ad_id"])
     ads = _distinct_records(read_payload_records(payloads, "ads")
                             .select("id", "url_tags", "fetched_at"), ["id"])
     utm = parse_utm_tags(ads)
@@ -288,93 +292,79 @@ def _one_per_id(entities: DataFrame, ids: Sequence[str]) -> DataFrame:
     return entities.groupBy(*ids).agg(*[F.max(c).alias(c) for c in rest])
 
 
-def normalize_search_stats(accounts: DataFrame, campaigns: DataFrame, daily_stats: DataFrame,
-                           adgroups: DataFrame, keywords: DataFrame,
-                           keyword_stats: DataFrame) -> DataFrame:
-    """Campaign-day rows and keyword-period rows from the search-ad API's
-    entity lists and stat responses.
-
-    accounts(brand, customer_id, start_date); campaigns(customer_id, nccCampaignId, name,
-    campaignTp); daily_stats(nccCampaignId, dateStart, impCnt, clkCnt,
-    salesAmt, purchaseCcnt, purchaseConvAmt, ctr, cpc, avgRnk);
-    adgroups(nccCampaignId, nccAdgroupId, name); keywords(nccAdgroupId,
-    nccKeywordId, keyword, status, bidAmt); keyword_stats(nccKeywordId, …
-    the same metrics totalled over the account's fetch period).  Undated
-    campaign stats are dropped; keyword totals are dated on the account's
-    ``start_date``, the first day of the period.
+#: What identifies one fetch of one customer.
+FETCH = ["customer_id", "fetched_at"]
+
+
+def normalize_search_stats(payloads: DataFrame) -> DataFrame:
+    """Campaign-day rows and keyword-period rows of every landed fetch.
+
+    Entity lists and stat responses are matched within their own fetch, so a campaign
+    renamed between two fetches keeps each fetch's name and no fetch is left out; the
+    rows carry ``fetched_at`` for the range replacement that follows.  Undated campaign
+    stats are dropped.  Keyword totals are dated on the first day of their period.
     """
-    camp = _one_per_id(campaigns, ["customer_id", "nccCampaignId"]).join(
-        _one_per_id(accounts, ["customer_id"]), "customer_id").select(
-        "brand", "start_date", F.col("customer_id").cast("string").alias("customer_id"),
-        F.coalesce(F.col("nccCampaignId"), F.lit("")).alias("campaign_id"),
+    read = lambda endpoint: read_search_records(payloads, endpoint)
+    camp = _one_per_id(read("campaigns").select(*FETCH, "brand", "nccCampaignId", "name", "campaignTp"),
+                       [*FETCH, "nccCampaignId"]).select(
+        *FETCH, "brand", F.col("nccCampaignId").alias("campaign_id"),
         F.coalesce(F.col("name"), F.lit("(unnamed)")).alias("campaign_name"),
         F.coalesce(F.col("campaignTp"), F.lit("UNKNOWN")).alias("campaign_type"))
-    days = (daily_stats.filter(F.col("dateStart").isNotNull() & (F.col("dateStart") != ""))
-            .withColumnRenamed("nccCampaignId", "campaign_id"))
+    days = read("daily_stats").filter(F.to_date(F.nullif("dateStart", F.lit(""))).isNotNull()) \
+        .drop("brand").withColumnRenamed("entity_id", "campaign_id")
     empty = F.lit("")
-    campaign_rows = camp.join(days, "campaign_id").select(
+    campaign_rows = camp.join(days, [*FETCH, "campaign_id"]).select(
         F.to_date("dateStart").alias("event_date"), "brand", "customer_id", "campaign_id",
         "campaign_name", "campaign_type", empty.alias("adgroup_id"), empty.alias("adgroup_name"),
         empty.alias("keyword_id"), empty.alias("keyword"), empty.alias("keyword_status"),
         F.lit(0.0).alias("bid_amt"), *_stat_values(),
-        F.lit(None).cast("string").alias("device"), F.lit("campaign").alias("grain"))
-    groups = _one_per_id(adgroups, ["nccCampaignId", "nccAdgroupId"]).select(
-                             F.col("nccCampaignId").alias("campaign_id"),
-                             F.col("nccAdgroupId").alias("adgroup_id"),
-                             F.coalesce(F.col("name"), F.lit("(unnamed)")).alias("adgroup_name"))
-    kws = (_one_per_id(keywords, ["nccAdgroupId", "nccKeywordId"])
-           .filter(F.col("nccKeywordId").isNotNull() & (F.col("nccKeywordId") != ""))
-           .select(F.col("nccAdgroupId").alias("adgroup_id"),
-                   F.col("nccKeywordId").alias("keyword_id"),
+        F.lit(None).cast("string").alias("device"), F.lit("campaign").alias("grain"), "fetched_at")
+    kws = (_one_per_id(read("keywords").select(*FETCH, F.col("entity_id").alias("adgroup_id"), "nccKeywordId",
+                                               "keyword", "status", "bidAmt"),
+                       [*FETCH, "adgroup_id", "nccKeywordId"])
+           .filter(F.coalesce("nccKeywordId", F.lit("")) != "")
+           .select(*FETCH, "adgroup_id", F.col("nccKeywordId").alias("keyword_id"),
                    F.coalesce(F.col("keyword"), F.lit("")).alias("keyword"),
                    F.coalesce(F.col("status"), F.lit("")).alias("keyword_status"),
                    F.coalesce(num(F.col("bidAmt")), F.lit(0.0)).alias("bid_amt")))
-    stats = keyword_stats.withColumnRenamed("nccKeywordId", "keyword_id")
-    keyword_rows = (camp.join(groups, "campaign_id").join(kws, "adgroup_id")
-                    .join(stats, "keyword_id")
-                    .select(F.col("start_date").cast("date").alias("event_date"), "brand",
-                            "customer_id",
+    stats = read("keyword_stats").drop("brand", "keyword", "status", "bidAmt") \
+        .withColumnRenamed("entity_id", "keyword_id")
+    keyword_rows = (camp.join(_adgroups(payloads), [*FETCH, "campaign_id"]).join(kws, [*FETCH, "adgroup_id"])
+                    .join(stats, [*FETCH, "keyword_id"])
+                    .select(F.col("since").alias("event_date"), "brand", "customer_id",
                             "campaign_id", "campaign_name", "campaign_type", "adgroup_id",
                             "adgroup_name", "keyword_id", "keyword", "keyword_status", "bid_amt",
                             *_stat_values(), F.lit(None).cast("string").alias("device"),
-                            F.lit("keyword").alias("grain")))
-    return campaign_rows.unionByName(keyword_rows).select(*SEARCH_COLUMNS)
-
-
-def normalize_shopping_terms(accounts: DataFrame, shopping_adgroups: DataFrame,
-                             term_stats: DataFrame) -> DataFrame:
-    """Keyword rows (status SEARCH_KW) from shopping ad groups' search-term
-    statistics; alternate field names are accepted and blank terms dropped.
-
-    accounts(brand, customer_id, end_date); undated terms take the
-    account's ``end_date``.  shopping_adgroups(customer_id, campaign_id, campaign_name, adgroup_id,
-    adgroup_name); term_stats(adgroup_id, searchKeyword | keyword, date,
-    nccKeywordId, impCnt, clkCnt, salesAmt, purchaseCcnt | ccnt,
-    purchaseConvAmt | convAmt, ctr, cpc, avgRnk).
-    """
-    def opt(name):
-        return F.col(name) if name in term_stats.columns else F.lit(None).cast("string")
-
-    stats = term_stats.select(
-        "adgroup_id",
-        F.coalesce(F.nullif(opt("searchKeyword"), F.lit("")), F.nullif(opt("keyword"), F.lit("")))
-        .alias("_term"),
-        opt("date").alias("_date"), opt("nccKeywordId").alias("_kid"),
-        opt("impCnt").alias("impCnt"), opt("clkCnt").alias("clkCnt"),
-        opt("salesAmt").alias("salesAmt"),
-        F.coalesce(opt("purchaseCcnt"), opt("ccnt")).alias("purchaseCcnt"),
-        F.coalesce(opt("purchaseConvAmt"), opt("convAmt")).alias("purchaseConvAmt"),
-        opt("ctr").alias("ctr"), opt("cpc").alias("cpc"), opt("avgRnk").alias("avgRnk"),
-    ).filter(F.col("_term").isNotNull())
-    groups = _one_per_id(shopping_adgroups, ["customer_id", "campaign_id", "adgroup_id"]).join(
-        _one_per_id(accounts, ["customer_id"]), "customer_id")
-    j = groups.join(stats, "adgroup_id")
-    return j.select(
-        F.coalesce(F.to_date(F.nullif("_date", F.lit(""))), F.col("end_date").cast("date"))
-        .alias("event_date"),
-        "brand", F.col("customer_id").cast("string").alias("customer_id"), "campaign_id",
-        "campaign_name", F.lit("SHOPPING").alias("campaign_type"), "adgroup_id", "adgroup_name",
-        F.coalesce(F.col("_kid"), F.lit("")).alias("keyword_id"), F.col("_term").alias("keyword"),
-        F.lit("SEARCH_KW").alias("keyword_status"), F.lit(0.0).alias("bid_amt"),
-        *_stat_values(), F.lit(None).cast("string").alias("device"),
-        F.lit("keyword").alias("grain")).select(*SEARCH_COLUMNS)
+                            F.lit("keyword").alias("grain"), "fetched_at"))
+    return campaign_rows.unionByName(keyword_rows).select(*SEARCH_COLUMNS, "fetched_at")
+
+
+def _adgroups(payloads: DataFrame) -> DataFrame:
+    groups = read_search_records(payloads, "adgroups").select(
+        *FETCH, F.col("entity_id").alias("campaign_id"), F.col("nccAdgroupId").alias("adgroup_id"), "name")
+    return _one_per_id(groups, [*FETCH, "campaign_id", "adgroup_id"]).select(
+        *FETCH, "campaign_id", "adgroup_id", F.coalesce(F.col("name"), F.lit("(unnamed)")).alias("adgroup_name"))
+
+
+def normalize_shopping_terms(payloads: DataFrame) -> DataFrame:
+    """Keyword rows (status SEARCH_KW) from every fetch's search-term statistics of
+    shopping ad groups.  Alternate field names are accepted, blank terms dropped, and
+    undated terms dated on the last day of their period."""
+    camp = read_search_records(payloads, "campaigns").filter("campaignTp = 'SHOPPING'")
+    camp = _one_per_id(camp.select(*FETCH, "brand", "nccCampaignId", "name"), [*FETCH, "nccCampaignId"]).select(
+        *FETCH, "brand", F.col("nccCampaignId").alias("campaign_id"),
+        F.coalesce(F.col("name"), F.lit("(unnamed)")).alias("campaign_name"))
+    term = F.coalesce(F.nullif(_strip(F.col("searchKeyword")), F.lit("")),
+                      F.nullif(_strip(F.col("keyword")), F.lit("")))
+    stats = (read_search_records(payloads, "term_stats").drop("brand")
+             .withColumnRenamed("entity_id", "adgroup_id").withColumn("term", term).filter("term is not null")
+             .withColumns({"purchaseCcnt": F.coalesce("purchaseCcnt", "ccnt"),
+                           "purchaseConvAmt": F.coalesce("purchaseConvAmt", "convAmt")}))
+    rows = camp.join(_adgroups(payloads), [*FETCH, "campaign_id"]).join(stats, [*FETCH, "adgroup_id"])
+    return rows.select(
+        F.coalesce(F.to_date(F.nullif("date", F.lit(""))), F.col("until")).alias("event_date"),
+        "brand", "customer_id", "campaign_id", "campaign_name", F.lit("SHOPPING").alias("campaign_type"),
+        "adgroup_id", "adgroup_name", F.coalesce(F.col("nccKeywordId"), F.lit("")).alias("keyword_id"),
+        F.col("term").alias("keyword"), F.lit("SEARCH_KW").alias("keyword_status"),
+        F.lit(0.0).alias("bid_amt"), *_stat_values(), F.lit(None).cast("string").alias("device"),
+        F.lit("keyword").alias("grain"), "fetched_at").select(*SEARCH_COLUMNS, "fetched_at")

@@ -102,7 +102,7 @@ def diagnose_campaigns(search_mart: DataFrame, keyword_mart: DataFrame,
                  chg(r_cpc, p_cpc).alias("cpc_change_pct"), chg(r_ctr, p_ctr).alias("ctr_change_pct"),
                  chg(r_cvr, p_cvr).alias("cvr_change_pct"))
     kw = keyword_mart.groupBy("campaign_name").agg(
-        F.count_if(F.col("keyword_grade") == "DEAD").alias("dead_keywords"),
+        F.count_if((F.col("roas_30d") < 1) & (F.col("cost_30d") > 3_000)).alias("dead_keywords"),
         F.count_if(F.col("roas_30d") >= 5).alias("star_keywords"))
     p = p.join(kw, "campaign_name", "left").fillna(0, ["dead_keywords", "star_keywords"])
     rv, im, cpc, ctr, cvr = (F.col(c) for c in ("revenue_change_pct", "impressions_change_pct",
@@ -113,8 +113,9 @@ def diagnose_campaigns(search_mart: DataFrame, keyword_mart: DataFrame,
         return F.when(cond, F.lit(name))
 
     causes = F.array_compact(F.array(
-        cause("impressions_down", down & (im < -move)), cause("cpc_up", down & (cpc > move)),
-        cause("ctr_down", down & (ctr < -move)), cause("cvr_down", down & (cvr < -move)),
+        *(cause(f"{name}_{way}", down & past) for name, change in
+          (("impressions", im), ("cpc", cpc), ("ctr", ctr), ("cvr", cvr))
+          for way, past in (("up", change > move), ("down", change < -move))),
         cause("dead_keywords", down & (F.col("dead_keywords") > 0)),
         cause("impressions_up", up & (im > move)), cause("cvr_up", up & (cvr > move)),
         cause("cpc_down", up & (cpc < -10)), cause("star_keywords", up & (F.col("star_keywords") > 0))))
@@ -294,8 +295,8 @@ def search_risks(search_mart: DataFrame, keyword_mart: DataFrame, daily_mart: Da
         _item(latest, "cost_outpacing_revenue", F.col("event_date"), F.col("cost_dod_pct"),
               (F.col("cost_dod_pct") > 30)
               & (F.col("cost_dod_pct") > F.coalesce(F.col("rev_dod_pct"), F.lit(0.0)))),
-        _item(k, "costly_clicks", F.col("keyword"), F.col("cpc_30d"),
-              (F.col("cpc_30d") > 5_000) & (roas < 2)),
+        _item(campaign_rollup(search_mart), "costly_clicks", F.col("campaign_name"), F.col("cpc"),
+              (F.col("cpc") > 5_000) & (F.col("roas") < 2)),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -156,7 +156,7 @@ def adset_findings(creative_mart: DataFrame, as_of=AS_OF) -> DataFrame:
 
     share = div0("spend_krw", "_set_spend")
     per_ad = j.select("adset_name", "ad_id", F.explode(F.array_compact(F.array(
-        finding("stop", (spend > 50_000) & (roas < 0.2), roas),
+        finding("stop", (F.col("_n") >= 2) & (spend > 50_000) & (roas < 0.2), roas),
         finding("leak", (F.col("ctr_pct") > 3) & (roas < 0.3) & (spend > 30_000), F.col("ctr_pct")),
         finding("underfunded_best", (F.col("ad_id") == F.col("_best_ad")) & (roas > 0.5)
                 & (share < 0.4), share * 100),
@@ -170,7 +170,7 @@ def adset_findings(creative_mart: DataFrame, as_of=AS_OF) -> DataFrame:
     set_move = safe_div(set_roas - div0("_pr", "_ps"), div0("_pr", "_ps"))
     per_set = s.select("adset_name", F.lit(None).cast("string").alias("ad_id"),
                        F.explode(F.array_compact(F.array(
-                           finding("roas_gap", F.col("_n") >= 2,
+                           finding("roas_gap", (F.col("_n") >= 2) & (F.col("_best_roas") > 0),
                                    F.col("_best_roas") - F.col("_worst_roas")),
                            finding("set_roas_up", set_move > 0.15, set_move * 100),
                            finding("set_roas_down", set_move < -0.15, set_move * 100),
@@ -450,10 +450,10 @@ def ad_overview(creative_mart: DataFrame, creatives: DataFrame, as_of=AS_OF) ->
         F.lit(None).cast("double").alias("previous_value"),
         F.lit(None).cast("double").alias("change_pct"))
     active = _one_per_ad(creatives).filter(F.col("effective_status") == "ACTIVE").select("ad_id")
-    ads = ad_level(creative_mart, *last_week(as_of)).join(active, "ad_id")
+    ads = active.join(ad_level(creative_mart, *last_week(as_of)), "ad_id", "left")
     ads = ads.withColumn("meta_roas", div0("meta_purchase_value", "spend_krw"))
     ad_rows = ads.select("ad_id", F.inline(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+        F.struct(F.lit(m).alias("metric"), _z(m).cast("double").alias("value"))
         for m in OVERVIEW_METRICS]))).select(
         F.lit("active_ad").alias("section"), d.alias("event_date"), "ad_id", "metric", "value",
         F.lit(None).cast("double").alias("previous_value"),
@@ -466,10 +466,10 @@ def ad_overview(creative_mart: DataFrame, creatives: DataFrame, as_of=AS_OF) ->
 def action_feed(placement_mart: DataFrame, demo_mart: DataFrame, fatigue_mart: DataFrame,
                 appeal_mart: DataFrame, creative_mart: DataFrame, creatives: DataFrame,
                 as_of=AS_OF) -> DataFrame:
-    """Six independent recommendation rules, ordered by severity (0 first):
-    exclude or raise a placement, expand an age group, replace a fatigued
-    creative, expand the best classified appeal tag, check the landing page
-    of an expensive active ad that does not convert."""
+    """Six independent recommendation rules on last week's platform figures, sorted by
+    severity: 0 bad (exclude a placement, replace a fatigued creative), 1 warning (check the
+    landing page of an expensive active ad that does not convert), 2 information (expand the
+    best classified appeal tag), 3 good (raise a placement, expand an age group)."""
     demo, place = _segments(demo_mart, placement_mart, as_of)
     place = place.withColumn("roas", div0("revenue", "spend_krw"))
 
@@ -481,27 +481,31 @@ def action_feed(placement_mart: DataFrame, demo_mart: DataFrame, fatigue_mart: D
     age = (demo.groupBy("age_bracket").agg(F.sum("spend_krw").alias("spend_krw"),
                                            F.sum("revenue").alias("revenue"))
            .withColumn("roas", div0("revenue", "spend_krw")))
-    tags = appeal_scorecard(appeal_mart, as_of=as_of).filter(F.col("appeal_tag") != "unclassified")
-    best_tag = tags.filter((F.col("spend_krw") >= 50_000) & (F.col("ga_purchases") >= 2)) \
-        .orderBy(F.col("ga_roas").desc(), F.col("appeal_tag").asc()).limit(1)
+    tags = (_period(appeal_mart, *last_week(as_of)).filter(F.col("appeal_tag") != "unclassified")
+            .groupBy("appeal_tag").agg(*[F.sum(_z(c)).alias(c) for c in (
+                "spend_krw", "meta_purchases", "meta_purchase_value")])
+            .withColumn("roas", div0("meta_purchase_value", "spend_krw")))
+    best_tag = tags.filter((F.col("spend_krw") >= 50_000) & (F.col("meta_purchases") >= 2)) \
+        .orderBy(F.col("roas").desc(), F.col("appeal_tag").asc()).limit(1)
     active = _one_per_ad(creatives).filter(F.col("effective_status") == "ACTIVE").select("ad_id")
-    ads = ad_level(creative_mart, *last_week(as_of)).join(active, "ad_id")
+    ads = ad_level(creative_mart, *last_week(as_of)).join(active, "ad_id") \
+        .withColumn("roas", div0("meta_purchase_value", "spend_krw"))
     items = [
         item(place, 0, "exclude_placement", F.col("placement"), "roas", F.col("roas"),
              (F.col("spend_krw") >= 5_000) & (F.col("roas") < 0.2) & (F.col("purchases") == 0)),
-        item(place, 2, "raise_placement", F.col("placement"), "roas", F.col("roas"),
+        item(place, 3, "raise_placement", F.col("placement"), "roas", F.col("roas"),
              (F.col("spend_krw") >= 100_000) & (F.col("roas") >= 0.5) & (F.col("purchases") >= 3)),
-        item(age, 2, "expand_age_group", F.col("age_bracket"), "roas", F.col("roas"),
+        item(age, 3, "expand_age_group", F.col("age_bracket"), "roas", F.col("roas"),
              (F.col("spend_krw") >= 10_000) & (F.col("roas") >= 0.8)),
-        item(fatigue_mart, 1, "replace_creative", F.col("ad_id"), "fatigue_score",
+        item(fatigue_mart, 0, "replace_creative", F.col("ad_id"), "fatigue_score",
              F.col("fatigue_score"),
              F.col("fatigue_grade").isin("HIGH", "CRITICAL") | (F.col("signal_count") >= 3)),
-        item(best_tag, 2, "expand_appeal_tag", F.col("appeal_tag"), "ga_roas", F.col("ga_roas"),
+        item(best_tag, 2, "expand_appeal_tag", F.col("appeal_tag"), "roas", F.col("roas"),
              F.lit(True)),
         item(ads, 1, "check_landing_page", F.col("ad_id"), "ctr_pct", F.col("ctr_pct"),
-             (F.col("spend_krw") >= 100_000) & (F.col("ga_roas") < 1) & (F.col("ctr_pct") >= 3)),
+             (F.col("spend_krw") >= 100_000) & (F.col("roas") < 1) & (F.col("ctr_pct") >= 3)),
     ]
     out = items[0]
     for part in items[1:]:
         out = out.unionByName(part)
-    return out
+    return out.orderBy("severity", "rule", "target")

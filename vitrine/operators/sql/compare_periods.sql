@@ -30,7 +30,7 @@ s AS (
               WHEN pv <> 0 THEN (cv - pv) / abs(pv) * 100 WHEN cv = 0 THEN 0.0 END AS change
   FROM m
 ), d AS (
-  SELECT *, CASE WHEN metric NOT IN ('cvr_user_pct', 'cart_abandonment_pct') AND previous_value = 0 AND current_value > 0 THEN 'new'
+  SELECT *, CASE WHEN previous_value = 0 AND current_value > 0 THEN 'new'
                  WHEN abs(change) < 0.5 THEN 'flat' WHEN change > 0 THEN 'up' ELSE 'down' END AS direction
   FROM c
 )

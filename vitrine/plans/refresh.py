@@ -136,16 +136,21 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_root: str, only=None,
     tables: dict[str, DataFrame] = {}
     status: dict[str, str] = {}
     rows = []
+    missing: set[str] = set()
     root = out_root.rstrip("/")
     if any("web_events" in by_name[n].tables for n in chosen):
         # Flatten the nested export once; every web mart then reads flat,
         # pruned columns of the staging table instead of decoding the bags.
         start = time.time()
         staging = f"{root}/flat_events"
-        sinks.write_mart(web.flatten(read_table(spark, data_dir, "web_events")), staging,
-                         partition_by=["shard_date"], spread=True)
-        tables["web_events"] = spark.read.parquet(staging)
-        rows.append(("flat_events", "ok", None, time.time() - start, staging))
+        try:
+            sinks.write_mart(web.flatten(read_table(spark, data_dir, "web_events")), staging,
+                             partition_by=["shard_date"], spread=True)
+            tables["web_events"] = spark.read.parquet(staging)
+            rows.append(("flat_events", "ok", None, time.time() - start, staging))
+        except Exception as exc:  # marts that don't read events still run
+            missing.add("web_events")
+            rows.append(("flat_events", "failed", f"{type(exc).__name__}: {exc}", time.time() - start, None))
 
     def build(spec: MartSpec, inputs: dict) -> tuple[DataFrame, float]:
         start = time.time()
@@ -163,6 +168,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_root: str, only=None,
             for spec in list(pending):
                 bad = [d for d in spec.deps
                        if d not in chosen or status.get(d) in ("failed", "skipped")]
+                bad += [t for t in spec.tables if t in missing]
                 if bad:
                     pending.remove(spec)
                     status[spec.name] = "skipped"
@@ -182,7 +188,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_root: str, only=None,
                     rows.append((spec.name, "ok", None, seconds, f"{root}/{spec.name}"))
                 except Exception as exc:  # a failed mart is reported, the rest still run
                     status[spec.name] = "failed"
-                    rows.append((spec.name, "failed", f"{type(exc).__name__}: {exc}"[:500],
+                    rows.append((spec.name, "failed", f"{type(exc).__name__}: {exc}",
                                  time.time() - started, None))
     return spark.createDataFrame(
         rows, "mart string, status string, error string, seconds double, path string")
@@ -202,7 +208,7 @@ def weekly_model_refresh(spark: SparkSession, data_dir: str, out_root: str, as_o
             fn()
             rows.append((name, "ok", None, time.time() - start))
         except Exception as exc:  # one model failing does not stop the others
-            rows.append((name, "failed", f"{type(exc).__name__}: {exc}"[:500], time.time() - start))
+            rows.append((name, "failed", f"{type(exc).__name__}: {exc}", time.time() - start))
 
     def anomalies():
         scored, model = models.revenue_anomalies(events)

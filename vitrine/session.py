@@ -8,7 +8,6 @@ executor can recompute from a durable table instead of a long lineage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,9 +54,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared folder, unique to this call."""
+    """Path of a new folder under the shared folder, unique to this call; the first write
+    creates it."""
     base = shared_dir(spark)
-    folder = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"

@@ -92,3 +92,9 @@ def page_schema(record: T.StructType) -> T.StructType:
         T.StructField("data", T.ArrayType(record)),
         T.StructField("paging", T.StructType([T.StructField("next", S)])),
     ])
+
+#: Every field of the search-ad API's entity lists and stat responses.
+SEARCH_RECORD = T.StructType([T.StructField(name, S) for name in (
+    "nccCampaignId", "name", "campaignTp", "status", "nccAdgroupId", "nccKeywordId", "keyword", "bidAmt",
+    "dateStart", "date", "searchKeyword", "impCnt", "clkCnt", "salesAmt", "purchaseCcnt", "purchaseConvAmt",
+    "ccnt", "convAmt", "ctr", "cpc", "avgRnk")])

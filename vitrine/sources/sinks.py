@@ -4,8 +4,9 @@ retention and report exports.
 Plain Parquet has no transactions, so every replacement is staged: the new
 version is written to a fresh folder next to the target and swapped in by a
 rename only after the write succeeded.  A failed job therefore leaves the
-previous version in place.  The previous version is kept beside the target
-under a ``.previous-…`` name rather than deleted.
+previous version in place, and one that was moved aside comes back if the swap itself
+fails.  After a swap it stays beside the target under a ``.previous-…`` name: this module
+never deletes a table.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,27 +37,32 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def swap_in(spark: SparkSession, staging: str, target: str) -> str:
-    """Move a finished staging folder to ``target``; the old target, if
-    any, is renamed aside first.  Returns the aside name or ''."""
+def swap_in(spark: SparkSession, staging: str, target: str) -> None:
+    """Move a finished staging folder to ``target``.  The old target, if any, steps aside
+    first and comes back if the move fails."""
     fs, tpath, jvm = _fs_and_path(spark, target)
-    aside = ""
+    aside = None
     if fs.exists(tpath):
-        aside = f"{target.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}"
-        if not fs.rename(tpath, jvm.org.apache.hadoop.fs.Path(aside)):
+        aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(tpath, aside):
             raise OSError(f"could not move {target} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), tpath):
+    try:
+        moved = fs.rename(jvm.org.apache.hadoop.fs.Path(staging), tpath)
+    except Py4JJavaError:
+        moved = False
+    if not moved:
+        if aside:
+            fs.rename(aside, tpath)
         raise OSError(f"could not move {staging} to {target}")
-    return aside
 
 
 def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                cluster_by: Sequence[str] = (), fmt: str = "parquet", spread: bool = False) -> str:
     """Replace the table at ``path``, partitioned and clustered.
 
-    Marts (aggregated, small per day) are hash-partitioned on the partition
-    columns so each task writes whole date folders and each folder gets few
-    files.  Event-level tables pass ``spread=True``: rows stay in their
+    Rows are rebalanced on the partition columns: each folder gets few files, and adaptive
+    execution splits a day that holds most of the rows over several tasks.  Event-level
+    tables pass ``spread=True``: rows stay in their
     tasks (a hot day is written by many tasks instead of one) and are only
     sorted within each task.  Rows are sorted by the clustering columns so
     readers can skip row groups.
@@ -64,7 +71,7 @@ def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     out = df
     if partition_by and not spread:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     if partition_by or cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
     writer = out.write.mode("errorifexists").format(fmt)
@@ -133,19 +140,6 @@ def apply_retention(df: DataFrame, as_of, days: int, date_col: str = "event_date
     return df.filter(F.col(date_col) >= F.lit(as_of - dt.timedelta(days=days)))
 
 
-def stringify(df: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Every column as its decimal or ISO text, NULL kept, for report extracts."""
-    cols = []
-    for field in df.schema.fields:
-        name = field.name
-        kind = field.dataType.typeName()
-        if kind == "date":
-            cols.append(F.date_format(name, date_format).alias(name))
-        else:
-            cols.append(F.col(name).cast("string").alias(name))
-    return df.select(*cols)
-
-
 def export_json(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
     """Write a sorted, bounded report extract as one JSON-lines file.
 

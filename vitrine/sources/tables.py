@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.sources.schemas import AD_RECORD, INSIGHT_RECORD, page_schema
+from vitrine.sources.schemas import AD_RECORD, INSIGHT_RECORD, SEARCH_RECORD, page_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,18 +26,6 @@ def _as_date(value):
     return dt.date.fromisoformat(str(value))
 
 
-def read_events(spark: SparkSession, data_dir: str, start=None, end=None,
-                include_intraday: bool = False) -> DataFrame:
-    """The web event export, limited to day shards in [start, end].
-
-    The bounds are literals on ``shard_date``, so on a table partitioned by
-    shard date they prune whole partitions, and on a single file they are
-    pushed into the Parquet scan as row-group filters.
-    """
-    df = read_table(spark, data_dir, "web_events")
-    return filter_shards(df, start, end, include_intraday)
-
-
 def filter_shards(df: DataFrame, start=None, end=None,
                   include_intraday: bool = False) -> DataFrame:
     start, end = _as_date(start), _as_date(end)
@@ -69,14 +57,16 @@ def read_payload_records(payloads: DataFrame, endpoint: str,
         "fetched_at", "page_account_id", "r.*")
 
 
-def read_json_payloads(spark: SparkSession, path: str,
-                       record: T.StructType | None = None) -> DataFrame:
-    """Landed JSON files (one page per line): with a declared schema when
-    given, else inferred; paged responses are exploded from ``data``."""
-    reader = spark.read
-    if record is not None:
-        reader = reader.schema(page_schema(record))
-    df = reader.json(path)
-    if "data" in df.columns:
-        df = df.select(F.explode("data").alias("r")).select("r.*")
-    return df
+def read_search_records(payloads: DataFrame, endpoint: str) -> DataFrame:
+    """Records of one endpoint's landed search-ad responses with the request they answer:
+    fetched_at, brand, customer_id, entity_id, since and until.
+
+    A response is a list of records or holds one under ``data``; a failed request has
+    none.  A request landed twice counts once.
+    """
+    answers = payloads.filter(F.col("endpoint") == endpoint).drop("endpoint").distinct()
+    plain = F.from_json("body", T.ArrayType(SEARCH_RECORD))
+    paged = F.from_json("body", page_schema(SEARCH_RECORD))["data"]
+    records = F.when(F.ltrim("body").startswith("["), plain).otherwise(paged)
+    return answers.select("fetched_at", "brand", "customer_id", "entity_id", "since", "until",
+                          F.explode(records).alias("r")).select("*", "r.*").drop("r")

@@ -18,6 +18,7 @@ ruled out by its signatures.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,13 @@ SHINGLE = 5
 COMPONENTS = 512
 BAND_ROWS = 8
 BANDS = 50
-#: One bit of every component, 64 to a column.
-MARKS = [f"marks_{i}" for i in range(COMPONENTS // 64)]
+#: Bits kept of every component.  Column ``marks_b_i`` holds bit b of components 64 i to 64 i + 63.
+BITS = 4
+WORDS = COMPONENTS // 64
+MARKS = [f"marks_{bit}_{i}" for bit in range(BITS) for i in range(WORDS)]
+#: Standard deviations by which signatures may understate a similarity.  They then miss a link
+#: more rarely than the bands do.
+MARGIN = 4
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -97,7 +103,7 @@ def _sum_by_doc(values: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: two hashes of its word sequence, its band hashes, and one bit of
+    """Per document: two hashes of its word sequence, its band hashes, and a few bits of
     every signature component."""
     for batch in batches:
         for first, last, data, offsets in slices(batch.column("text")):
@@ -107,7 +113,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64) + np.uint64(1), (docs, BANDS))
             for k in range(BAND_ROWS):
                 bands = mix(bands * _A + bits[:, k * BANDS:(k + 1) * BANDS])
-            marks = np.packbits((mix(bits) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+            drawn = mix(bits)
+            marks = np.hstack([np.packbits((drawn >> np.uint64(bit) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+                               for bit in range(BITS)])
             filled = np.bincount(doc, minlength=docs) > 0
             ends = np.r_[0, np.cumsum(filled * BANDS)].astype(np.int32)
             place = np.arange(len(found.doc), dtype=np.uint64)
@@ -151,11 +159,13 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 
 def _alike(similarity: float) -> Column:
-    """Whether signatures allow the similarity.  Two texts of similarity s differ in each
-    bit with probability (1 - s) / 2; the margin is five standard deviations."""
-    rate = (1 - similarity) / 2
-    most = COMPONENTS * rate + 5 * (COMPONENTS * rate * (1 - rate)) ** 0.5
-    return sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"lead_{m}"))) for m in MARKS) <= most
+    """Whether signatures allow the similarity.  Two texts of similarity s differ in a
+    component with probability 1 - s, and then in its kept bits unless all agree by chance."""
+    rate = (1 - similarity) * (1 - 0.5 ** BITS)
+    most = COMPONENTS * rate + MARGIN * (COMPONENTS * rate * (1 - rate)) ** 0.5
+    differs = lambda name: F.col(name).bitwiseXOR(F.col(f"lead_{name}"))
+    return sum(F.bit_count(reduce(Column.bitwiseOR, (differs(f"marks_{bit}_{i}") for bit in range(BITS))))
+               for i in range(WORDS)) <= most
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -39,7 +39,7 @@ WORDS = COMPONENTS // 64
 MARKS = [f"marks_{bit}_{i}" for bit in range(BITS) for i in range(WORDS)]
 #: Standard deviations by which signatures may understate a similarity.  They then miss a link
 #: more rarely than the bands do.
-MARGIN = 4
+MARGIN = 5
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -158,13 +158,13 @@ def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             .filter(overlap(F.col("a_text"), F.col("b_text")) >= similarity).select("a", "b"))
 
 
-def _alike(similarity: float) -> Column:
+def _alike(similarity: float, bits: int) -> Column:
     """Whether signatures allow the similarity.  Two texts of similarity s differ in a
-    component with probability 1 - s, and then in its kept bits unless all agree by chance."""
-    rate = (1 - similarity) * (1 - 0.5 ** BITS)
+    component with probability 1 - s, and then in its first ``bits`` bits unless all agree by chance."""
+    rate = (1 - similarity) * (1 - 0.5 ** bits)
     most = COMPONENTS * rate + MARGIN * (COMPONENTS * rate * (1 - rate)) ** 0.5
     differs = lambda name: F.col(name).bitwiseXOR(F.col(f"lead_{name}"))
-    return sum(F.bit_count(reduce(Column.bitwiseOR, (differs(f"marks_{bit}_{i}") for bit in range(BITS))))
+    return sum(F.bit_count(reduce(Column.bitwiseOR, (differs(f"marks_{bit}_{i}") for bit in range(bits))))
                for i in range(WORDS)) <= most
 
 
@@ -190,8 +190,6 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
         .filter("first < last").select("bucket")
     members = buckets.join(live, "bucket").distinct().checkpoint()
     edges, roots = copies.filter("id != node").select(F.col("id").alias("a"), F.col("node").alias("b")), None
-    marks = sketches.select(F.col("id").alias("node"), *MARKS).dropDuplicates(["node"])
-    lead = marks.select(F.col("node").alias("leader"), *(F.col(m).alias(f"lead_{m}") for m in MARKS))
     share = 0.0
     while share < 1:
         here = members.withColumn("class", F.col("node")) if roots is None else (
@@ -209,10 +207,16 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
         else:
             share = 8 / largest if not share else 16 * share
             leads = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
+        # The first round covers most documents but compares few pairs, so one bit is enough.
+        bits = 1 if roots is None else BITS
+        kept = MARKS[:bits * WORDS]
+        marks = (sketches.select(F.col("id").alias("node"), *kept)
+                 .join(here.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
+        lead = marks.select(F.col("node").alias("leader"), *(F.col(m).alias(f"lead_{m}") for m in kept))
         leaders = here.filter(leads).select("bucket", F.col("node").alias("leader"), F.col("class").alias("led"))
         pairs = (here.select("bucket", "node", "class").join(marks, "node")
                  .join(leaders.join(lead, "leader"), "bucket")
-                 .filter((F.col("class") != F.col("led")) & _alike(similarity))
+                 .filter((F.col("class") != F.col("led")) & _alike(similarity, bits))
                  .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
         edges = edges.unionByName(_compared(pairs, texts, similarity)).checkpoint()
         roots = components(edges)

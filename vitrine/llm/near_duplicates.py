@@ -168,6 +168,11 @@ def _alike(similarity: float, bits: int) -> Column:
                for i in range(WORDS)) <= most
 
 
+def _short(band: Column) -> Column:
+    """31 bits of a band hash, enough to tell the bands of one pair apart."""
+    return band.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among the documents connected to it
     by near-duplicate links.
@@ -205,21 +210,28 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
         if roots is None:
             leads = F.col("node") == F.col("leader")
         else:
-            share = 8 / largest if not share else 16 * share
+            share = 16 * share if share else 8 / largest
+            share = 1 if share > 0.25 else share
             leads = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
         # The first round covers most documents but compares few pairs, so one bit is enough.
         bits = 1 if roots is None else BITS
         kept = MARKS[:bits * WORDS]
-        marks = (sketches.select(F.col("id").alias("node"), *kept)
+        # A pair that may lead each other is taken from one side, and later only in its first common band.
+        once = ~leads | (F.col("node") < F.col("leader"))
+        if roots is not None:
+            kept = [*kept, "short"]
+            once &= F.get(F.array_intersect("short", "lead_short"), F.lit(0)) == _short(F.col("bucket"))
+        marks = (sketches.withColumn("short", F.transform("bands", _short)).select(F.col("id").alias("node"), *kept)
                  .join(here.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
         lead = marks.select(F.col("node").alias("leader"), *(F.col(m).alias(f"lead_{m}") for m in kept))
         leaders = here.filter(leads).select("bucket", F.col("node").alias("leader"), F.col("class").alias("led"))
         pairs = (here.select("bucket", "node", "class").join(marks, "node")
                  .join(leaders.join(lead, "leader"), "bucket")
-                 .filter((F.col("class") != F.col("led")) & _alike(similarity, bits))
+                 .filter((F.col("class") != F.col("led")) & _alike(similarity, bits) & once)
                  .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-        edges = edges.unionByName(_compared(pairs, texts, similarity)).checkpoint()
-        roots = components(edges)
+        if roots is not None:
+            edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = components(edges.unionByName(_compared(pairs, texts, similarity)))
         members = here.filter(~leads).select("bucket", "node")
     if roots is None:
         roots = components(edges)

@@ -30,6 +30,7 @@ from vitrine.llm.text import Words, mix, shingles, slices, text_bytes, words
 from vitrine.session import shared_dir
 
 SHINGLE = 5
+#: A power of two.
 COMPONENTS = 512
 BAND_ROWS = 8
 BANDS = 50
@@ -66,14 +67,12 @@ def signatures(runs: np.ndarray, doc: np.ndarray, weight: np.ndarray, docs: int,
             bits = mix(seed[:, None] + step)
             times = when[:, None] + np.cumsum(-np.log(_uniform(bits)), 1) / (COMPONENTS * (high - low))
             soon = times <= limit[doc[at]][:, None]
-            row, col = np.nonzero(soon)
-            point = bits[row, col]
+            point, time, row = bits[soon], times[soon], np.repeat(at, soon.sum(1))
             if level > 1:
-                place = low + (high - low) * _uniform(mix(point ^ _B))
-                inside = place < weight[at[row]]
-                row, col, point = row[inside], col[inside], point[inside]
-            np.minimum.at(out, doc[at[row]] * COMPONENTS + (point % np.uint64(COMPONENTS)).astype(np.int64),
-                          times[row, col])
+                inside = low + (high - low) * _uniform(mix(point ^ _B)) < weight[row]
+                point, time, row = point[inside], time[inside], row[inside]
+            point &= np.uint64(COMPONENTS - 1)
+            np.minimum.at(out, doc[row] * COMPONENTS + point.view(np.int64), time)
             more = soon[:, -1]
             at, seed, when = at[more], seed[more], times[more, -1]
             drawn, block = drawn + block, min(2 * block, 64)
@@ -88,12 +87,13 @@ def signatures(runs: np.ndarray, doc: np.ndarray, weight: np.ndarray, docs: int,
 
 
 def _weighted_runs(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (document, run) pairs: run hash, document and number of times."""
+    """Distinct (document, run) pairs: 52 bits of the run's hash, document and number of times.
+    Slices hold at most 4,096 documents, so both fit one sorted integer."""
     runs, doc = shingles(found, SHINGLE)
-    order = np.lexsort((runs, doc))
-    runs, doc = runs[order], doc[order]
-    new = np.flatnonzero(np.r_[True, (runs[1:] != runs[:-1]) | (doc[1:] != doc[:-1])]) if len(runs) else order
-    return runs[new], doc[new], np.diff(np.r_[new, len(runs)])
+    keys = np.sort(doc.astype(np.uint64) << np.uint64(52) | runs >> np.uint64(12))
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    first = keys[new]
+    return first & np.uint64((1 << 52) - 1), (first >> np.uint64(52)).astype(np.int64), np.diff(np.r_[new, len(keys)])
 
 
 def _sum_by_doc(values: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:

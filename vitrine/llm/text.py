@@ -32,11 +32,12 @@ class Words(NamedTuple):
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every output bit depends on all input bits."""
     values = values.astype(np.uint64)
-    values ^= values >> np.uint64(30)
+    shifted = values >> np.uint64(30)
+    values ^= shifted
     values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
+    values ^= np.right_shift(values, np.uint64(27), out=shifted)
     values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
+    values ^= np.right_shift(values, np.uint64(31), out=shifted)
     return values
 
 

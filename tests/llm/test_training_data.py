@@ -39,16 +39,8 @@ def table(spark, texts, sources=None):
 ODD = [None, "", " \n\t ", "one", "Ünï çødé 漢字 🎉", "word " * 40_000, "word " * 40_000]
 
 
-def test_near_duplicates_match_brute_force(spark):
-    texts = [prose(i) for i in range(12)]
-    draw = random.Random(1)
-    for i in range(12):
-        words = texts[i].split()
-        for _ in range(draw.choice([1, 2, 4, 8])):
-            words[draw.randrange(len(words))] = "edited"
-        texts.append(" ".join(words))
-    texts += [texts[0].upper(), texts[3] + " " + prose(99, 60), "a b", "a b", "a c", None, "", " "]
-
+def classes_by_brute_force(texts):
+    """For each text the smallest place among those connected to it by similarities of 0.8 or more."""
     def runs(text):
         words = (text or "").lower().split()
         return Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
@@ -61,6 +53,20 @@ def test_near_duplicates_match_brute_force(spark):
             if (not either) or (bags[i] & bags[j]).total() / either >= 0.8:
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
+    return root
+
+
+def test_near_duplicates_match_brute_force(spark):
+    texts = [prose(i) for i in range(12)]
+    draw = random.Random(1)
+    for i in range(12):
+        words = texts[i].split()
+        for _ in range(draw.choice([1, 2, 4, 8])):
+            words[draw.randrange(len(words))] = "edited"
+        texts.append(" ".join(words))
+    texts += [texts[0].upper(), texts[3] + " " + prose(99, 60), "a b", "a b", "a c", None, "", " "]
+
+    root = classes_by_brute_force(texts)
     found = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
     kept = near_duplicates.without_near_duplicates(table(spark, texts))
@@ -85,6 +91,19 @@ def test_large_group_of_near_copies_is_one_class(spark):
     assert {r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()} == {0}
 
 
+def test_unlike_near_copies_in_one_group_match_brute_force(spark):
+    base, draw, texts = prose(6, 240).split(), random.Random(2), []
+    for i in range(100):
+        words = list(base)
+        for place in draw.sample(range(240), draw.choice([2, 4, 6, 9, 14])):
+            words[place] = f"edit{draw.randrange(3)}"
+        texts.append(" ".join(words))
+    root = classes_by_brute_force(texts)
+    assert 5 < len(set(root)) < 95
+    found = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
+
+
 def test_byte_bpe_equals_reference_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = bpe.read_ranks(path)

@@ -192,6 +192,21 @@ def test_classifiers_tell_held_out_texts(spark):
     assert documents.select(score).first()[0] == pytest.approx(0.5)
 
 
+def test_quality_tells_texts_by_their_words(spark):
+    """Both kinds are plain lower-case words, made up for the test; the last ones have no spaces."""
+    def drawn(i):
+        pool, draw = (WORDS[:400] if i % 3 else WORDS[200:]), random.Random(i)
+        if i % 5:
+            return " ".join(draw.choice(pool) for _ in range(120))
+        return "".join(chr(0x4E00 + draw.randrange(300) + 150 * (i % 3 == 0)) for _ in range(150))
+
+    documents = table(spark, [drawn(i) for i in range(450)])
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, quality int")
+    model = quality.fit_quality(documents, labels)
+    rows = documents.filter("doc_id >= 300").select("doc_id", quality.quality_score(F.col("text"), model).alias("s"))
+    assert np.mean([(r.s >= 0.7) == (r.doc_id % 3 > 0) for r in rows.collect()]) > 0.95
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_out):
     html = ["<p>a</p>", None, "", "WARC/1.1\r\nWARC-Type: response\r\n\r\n", "<p>a</p>", "é\r\n\r\n" * 500, "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x/{i}\n", h, "d") for i, h in enumerate(html)],

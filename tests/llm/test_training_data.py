@@ -260,9 +260,22 @@ def test_licences_are_found_in_long_texts(spark):
     grant = "\n".join(re.findall(r".{1,70}(?:\s|$)", licences.TEMPLATES["MIT"][2]))
     texts = [*ODD, prose(1) + "\n" + "licensed under CC-BY-NC 4.0\n" + prose(2), prose(3) + "\n" + grant,
              "A License to sing, version 3.", licences.TEMPLATES["GPL-3.0"][0]]
-    rows = table(spark, texts).select("doc_id", licences.licence(F.col("text")).alias("found")).orderBy("doc_id").collect()
-    assert [r.found and r.found.licence for r in rows] == [None] * 7 + ["CC-BY-NC-4.0", "MIT", None, "GPL-3.0"]
-    assert rows[7].found.first_line == 1 and rows[8].found.first_line == 1
+    rows = table(spark, texts).select("doc_id", licences.licence_passages(F.col("text")).alias("found")).orderBy("doc_id").collect()
+    assert [[p.licence for p in r.found] for r in rows] == [[]] * 7 + [["CC-BY-NC-4.0"], ["MIT"], [], ["GPL-3.0"]]
+    assert rows[7].found[0].first_line == 1 and rows[8].found[0].first_line == 1
+
+
+def licences_of(spark, texts):
+    rows = table(spark, texts).select("doc_id", licences.licence_passages(F.col("text")).alias("found"))
+    return [[(p.licence, p.first_line, p.last_line) for p in r.found] for r in rows.orderBy("doc_id").collect()]
+
+
+def test_licence_notices_inside_lines_are_found(spark):
+    """The holder is made up."""
+    notice = "Copyright (c) 2021 Jane Doe. Released under the MIT License."
+    texts = [notice, f"{prose(1)} {notice} {prose(2)}", f"a\n{prose(3)} released under the\nMIT license {prose(4)}",
+             "Licensed under the Apache License, Version 1.1."]
+    assert licences_of(spark, texts) == [[("MIT", 0, 0)], [("MIT", 0, 0)], [("MIT", 1, 2)], []]
 
 
 def test_nearest_codes_equal_exhaustive_search(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import bpe, quality, toxicity, warc
 from vitrine.llm.hamming import nearest_codes, sign_code
 from vitrine.llm.language_model import score_documents
-from vitrine.llm.licences import licence
+from vitrine.llm.licences import licence_passages
 from vitrine.llm.mixing import in_training_order, mixing_plan
 from vitrine.llm.near_duplicates import near_duplicate_classes
 from vitrine.session import run_folder
@@ -72,9 +72,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best matching licence of every document, if any."""
+    """The first licence passage of every document, if any."""
     return (read_table(spark, data_dir, "documents")
-            .select("doc_id", licence(F.col("text")).alias("found")).select("doc_id", "found.*"))
+            .select("doc_id", F.get(licence_passages(F.col("text")), F.lit(0)).alias("found")).select("doc_id", "found.*"))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Licence scans: passages of a text compared with licence templates.
 
-Text and templates are reduced to lower-case words without ASCII punctuation.  Runs of
-lines are compared with a template by the Dice coefficient over their word bigrams.  A run
-whose number of bigrams alone rules out the wanted coefficient is never compared, and
-lines without any bigram of any template are skipped at once.
+Text and templates are reduced to lower-case words without ASCII punctuation.  Windows over
+the words, wherever they lie in a line, are compared with a template by the Dice coefficient
+over their word bigrams.  Only windows that begin and end with a bigram of the template can
+be best, and only those whose number of bigrams allows the wanted coefficient are compared.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.text import mix, slices, words
 
-#: Notices and short licence texts by SPDX identifier.
+#: Notices and short licence texts by SPDX identifier.  A passage must hold what stands in
+#: brackets, so that a notice never counts for another licence or version.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "Released under [the MIT License].",
+        "Licensed under [the MIT License].",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
         "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
@@ -29,87 +32,160 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "subject to the following conditions: The above copyright notice and this permission notice shall be "
         "included in all copies or substantial portions of the Software."),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the [Apache License, Version 2.0].",
+        "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0"),
     "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+        "This work is licensed under [the GNU General Public License, version 3].",
+        "This program is free software: you can redistribute it and/or modify it under the terms of [the GNU "
+        "General Public License] as published by the Free Software Foundation, either [version 3] of the License, "
         "or (at your option) any later version."),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
+    "CC-BY-4.0": ("Licensed under [CC BY 4.0].",),
+    "CC-BY-SA-4.0": ("Licensed under [CC BY-SA 4.0].",),
+    "CC-BY-NC-4.0": ("Licensed under [CC BY-NC 4.0].",),
+    "CC-BY-ND-4.0": ("Licensed under [CC BY-ND 4.0].",),
 }
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 _PLAIN[65:91] += 32
+#: Wider than any window: keeps windows from reaching across documents.
+_APART = 1 << 20
 
 
-def _bigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bigram hashes with the document and byte position of their second word."""
+class Bigrams(NamedTuple):
+    """Bigrams of a slice in text order: hash, document, number of the first word among all
+    words of the slice, and where all words start."""
+
+    hashes: np.ndarray
+    doc: np.ndarray
+    word: np.ndarray
+    starts: np.ndarray
+
+
+class Template(NamedTuple):
+    """Distinct bigrams of a template, how often each occurs and which a passage must hold."""
+
+    name: str
+    grams: np.ndarray
+    counts: np.ndarray
+    needed: np.ndarray
+
+
+def _bigrams(data: np.ndarray, offsets: np.ndarray) -> Bigrams:
     found = words(_PLAIN[data], offsets)
-    joined = found.doc[1:] == found.doc[:-1]
     pairs = mix(found.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + found.hashes[1:])
-    return pairs[joined], found.doc[1:][joined], found.starts[1:][joined]
-
-
-def _dice(one: Counter, two: Counter) -> float:
-    return 2 * (one & two).total() / (one.total() + two.total())
-
-
-def licence(text: Column, least: float = 0.8, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> Column:
-    """The licence that a passage of the whole text matches best: struct<licence, dice,
-    first_line, last_line> with lines numbered from 0, or NULL if no run of lines reaches
-    ``least``.  Of equal matches the earliest counts, then the first template."""
-    known = []
-    for name, texts in templates.items():
-        for body in texts:
-            raw = np.frombuffer(body.encode(), np.uint8)
-            known.append((name, Counter(_bigrams(raw, np.array([0, len(raw)]))[0].tolist())))
-    wanted = np.unique(np.array([pair for _, grams in known for pair in grams], np.uint64))
-    kind = pa.struct([("licence", pa.string()), ("dice", pa.float64()),
-                      ("first_line", pa.int32()), ("last_line", pa.int32())])
-
-    def best(lines: list[list[int]], hits: list[int]) -> dict | None:
-        found = None
-        for name, grams in known:
-            size = grams.total()
-            low, high = size * least / (2 - least), size * (2 - least) / least
-            for first in hits:
-                run: Counter = Counter()
-                count = 0
-                for last in range(first, len(lines)):
-                    count += len(lines[last])
-                    if count > high:
-                        break
-                    run.update(lines[last])
-                    if count >= low and lines[last]:
-                        dice = _dice(run, grams)
-                        if dice >= least and (found is None or (-dice, first) < (-found["dice"], found["first_line"])):
-                            found = {"licence": name, "dice": dice, "first_line": first, "last_line": last}
-        return found
-
-    @F.arrow_udf("struct<licence: string, dice: double, first_line: int, last_line: int>")
+    word = np.flatnonzero(found.doc[1:] == found.doc[:-1])
+    return Bigrams(pairs[word], found.doc[word], word, found.starts)
+
+
+def _template(name: str, body: str) -> Template:
+    def hashes(text: str) -> np.ndarray:
+        raw = np.frombuffer(text.encode(), np.uint8)
+        return _bigrams(raw, np.array([0, len(raw)])).hashes
+
+    grams, counts = np.unique(hashes(body), return_counts=True)
+    needed = [hashes(part) for part in re.findall(r"\[(.*?)\]", body)]
+    return Template(name, grams, counts, np.isin(grams, np.concatenate(needed)) if needed else np.zeros(len(grams), bool))
+
+
+def _earlier(kind: np.ndarray, place: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """For each entry the place of the one of its kind that comes ``back`` entries of that
+    kind before it, or -1."""
+    order = np.argsort(kind, kind="stable")
+    at = np.arange(len(kind)) - back[order]
+    same = (at >= 0) & (kind[order][at] == kind[order])
+    out = np.empty(len(kind), np.int64)
+    out[order] = np.where(same, place[order][at], -1)
+    return out
+
+
+def _windows(hashes: np.ndarray, place: np.ndarray, template: Template, least: float
+             ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First and last bigram, agreement and Dice coefficient of the best window from each
+    bigram on that reaches ``least``.  Agreement is the number of shared bigrams less those
+    that only one side has."""
+    kind = np.minimum(np.searchsorted(template.grams, hashes), len(template.grams) - 1)
+    hits = np.flatnonzero(template.grams[kind] == hashes)
+    kind, place, size = kind[hits], place[hits], int(template.counts.sum())
+    if len(np.unique(kind[template.needed[kind]])) < template.needed.sum():
+        return
+    reach = np.searchsorted(place, place + int(size * (2 - least) / least + 1e-9)) - np.arange(len(place))
+    starts = np.flatnonzero(reach >= size * least / (2 - least) - 1e-9)
+    if not len(starts):
+        return
+    surplus = _earlier(kind, place, template.counts[kind])
+    before = np.where(template.needed[kind], _earlier(kind, place, np.ones(len(kind), np.int64)), _APART << 32)
+    steps = np.arange(reach[starts].max())
+    rows = max(1, (1 << 18) // len(steps))
+    for a in range(0, len(starts), rows):
+        start = starts[a:a + rows]
+        at = np.minimum(start[:, None] + steps, len(place) - 1)
+        inside, begin = steps < reach[start][:, None], place[start][:, None]
+        shared = np.cumsum(inside & (surplus[at] < begin), 1)
+        whole = np.cumsum(inside & (before[at] < begin), 1) == template.needed.sum()
+        both = place[at] - begin + 1 + size
+        fits = inside & whole & (2 * shared >= (least - 1e-9) * both)
+        agreement = np.where(fits, 3 * shared - both, -1)
+        best = agreement.argmax(1)
+        each = np.flatnonzero(fits.any(1))
+        best = best[each]
+        yield (hits[start[each]], hits[start[each] + best], agreement[each, best],
+               2 * shared[each, best] / both[each, best])
+
+
+def _passages(found: Bigrams, known: list[Template], least: float) -> Iterator[tuple[int, int, int, str, float]]:
+    """Document, first and last word, licence and Dice coefficient of passages that don't
+    overlap.  The best passages are taken first; then the words beside them are compared again."""
+    hashes, doc, word = found.hashes, found.doc, found.word
+    cuts = np.zeros(len(found.starts) + 1, np.int64)
+    while len(hashes):
+        place = word + (doc + np.cumsum(cuts)[word]) * _APART
+        ranked = sorted((-score, first, number, last, dice) for number, template in enumerate(known)
+                        for window in _windows(hashes, place, template, least)
+                        for first, last, score, dice in zip(*(part.tolist() for part in window)))
+        met, taken = np.zeros(len(found.starts), bool), np.zeros(len(found.starts), bool)
+        for _, first, number, last, dice in ranked:
+            a, b = int(word[first]), int(word[last]) + 2
+            if not met[a:b].any():
+                yield int(doc[first]), a, b - 1, known[number].name, dice
+                taken[a:b] = True
+                cuts[b] += 1
+            met[a:b] = True
+        again = np.isin(doc, doc[[r[1] for r in ranked]]) & ~taken[word] & ~taken[word + 1] if ranked else []
+        hashes, doc, word = (part[again] for part in (hashes, doc, word)) if ranked else ([], [], [])
+
+
+def licence_passages(text: Column, least: float = 0.8, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> Column:
+    """All passages of the whole text that match a licence: array<struct<licence, dice,
+    first_line, last_line>> in text order, with lines numbered from 0.
+
+    A passage's Dice coefficient with a template is ``least`` or more.  Passages don't
+    overlap: the one that agrees in more words stays, of equal ones the earliest, then the
+    first template.
+    """
+    known = [_template(name, body) for name, texts in templates.items() for body in texts]
+    wanted = np.unique(np.concatenate([t.grams for t in known]))
+    kind = pa.list_(pa.struct([("licence", pa.string()), ("dice", pa.float64()),
+                               ("first_line", pa.int32()), ("last_line", pa.int32())]))
+
+    @F.arrow_udf("array<struct<licence: string, dice: double, first_line: int, last_line: int>>")
     def run(column: pa.Array) -> pa.Array:
-        out: list[dict | None] = [None] * len(column)
+        out: list[list[dict]] = [[] for _ in range(len(column))]
         for first, _, data, offsets in slices(column):
-            pairs, doc, at = _bigrams(data, offsets)
-            place = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
-            match = wanted[place] == pairs
+            found = _bigrams(data, offsets)
+            at = np.minimum(np.searchsorted(wanted, found.hashes), len(wanted) - 1)
+            match = wanted[at] == found.hashes
             breaks = np.flatnonzero(data == 10)
-            for row in np.unique(doc[match]).tolist():
-                a, b = np.searchsorted(doc, [row, row + 1])
-                start = np.searchsorted(breaks, offsets[row])
-                line = np.searchsorted(breaks, at[a:b]) - start
-                cuts = np.searchsorted(line, np.arange(line[-1] + 2))
-                lines = [pairs[a + i:a + j].tolist() for i, j in zip(cuts, cuts[1:])]
-                out[first + row] = best(lines, np.unique(line[match[a:b]]).tolist())
+            line = lambda row, word: int(np.searchsorted(breaks, found.starts[word])
+                                         - np.searchsorted(breaks, offsets[row]))
+            some = Bigrams(found.hashes[match], found.doc[match], found.word[match], found.starts)
+            for row, a, b, name, dice in sorted(_passages(some, known, least)):
+                out[first + row].append({"licence": name, "dice": dice, "first_line": line(row, a),
+                                         "last_line": line(row, b)})
         return pa.array(out, kind)
     return run(text)

@@ -278,6 +278,21 @@ def test_licence_notices_inside_lines_are_found(spark):
     assert licences_of(spark, texts) == [[("MIT", 0, 0)], [("MIT", 0, 0)], [("MIT", 1, 2)], []]
 
 
+def test_licences_and_versions_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public\n"
+           "License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) "
+           "any later version.")
+    texts = {
+        gnu.format("program", "General", "2"): "GPL-2.0", gnu.format("program", "General", "3"): "GPL-3.0",
+        gnu.format("library", "Lesser General", "2.1"): "LGPL-2.1", gnu.format("program", "Affero General", "3"): "AGPL-3.0",
+        gnu.format("library", "Lesser General", "3"): "LGPL-3.0", gnu.format("library", "Library General", "2"): "LGPL-2.0",
+        "Distributed under the BSD 3-Clause License.": "BSD-3-Clause", "Available under the GPLv2.": "GPL-2.0",
+        "Licensed under the Mozilla Public License 2.0": "MPL-2.0", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0"}
+    texts |= {body: name for name, bodies in licences.TEMPLATES.items() for body in bodies}
+    found = licences_of(spark, list(texts))
+    assert [[p[0] for p in each] for each in found] == [[name] for name in texts.values()]
+
+
 def test_nearest_codes_equal_exhaustive_search(spark):
     draw = np.random.default_rng(3)
     codes = draw.integers(-2 ** 63, 2 ** 63 - 1, 400)

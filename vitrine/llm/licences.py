@@ -19,6 +19,44 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.text import mix, slices, words
 
+def _gnu(name: str, short: str, version: str, work: str = "program") -> tuple[str, ...]:
+    """Notices of one version of a GNU licence."""
+    terms = (f"This {work} is free software: you can redistribute it and/or modify it under the terms of [the GNU {name} "
+             "Public License] as published by the Free Software Foundation")
+    full = version if "." in version else f"{version}.0"
+    return (
+        f"This work is licensed under [the GNU {name} Public License, version {version}].",
+        f"{terms}, either [version {version} of] the License, or (at your option) any later version.",
+        f"{terms}, [version {version} of] the License.",
+        f"{terms}, [version {version}].",
+        *(f"Licensed under [the GNU {name} Public License {number}]." for number in dict.fromkeys(
+            (version, full, f"v{version}", f"v{full}", f"version {full}"))),
+        *(f"Licensed under [the {form}]." for form in dict.fromkeys(
+            f"{gnu}{short}{between}{number}" for gnu in ("", "GNU ") for between in ("v", " v", "-", " version ")
+            for number in (version, full))),
+        f"GNU {name.upper()} PUBLIC LICENSE [Version {version}, {_GNU_DATES[short, version]}] Copyright (C) Free Software "
+        "Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but "
+        "changing it is not allowed.")
+
+
+_GNU_DATES = {
+    ("GPL", "2"): "June 1991", ("GPL", "3"): "29 June 2007", ("LGPL", "2"): "June 1991",
+    ("LGPL", "2.1"): "February 1999", ("LGPL", "3"): "29 June 2007", ("AGPL", "3"): "19 November 2007"}
+
+
+def _creative_commons(code: str, name: str, version: str) -> tuple[str, ...]:
+    """Notices of one version of a Creative Commons licence."""
+    return (f"Licensed under [CC {code} {version}].",
+            f"This work is licensed under a [Creative Commons {name} {version}] International License.",
+            f"Licensed under the [Creative Commons {name} {version}] License.")
+
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.")
+
 #: Notices and short licence texts by SPDX identifier.  A passage must hold what stands in
 #: brackets, so that a notice never counts for another licence or version.
 TEMPLATES: dict[str, tuple[str, ...]] = {
@@ -35,19 +73,62 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Licensed under the [Apache License, Version 2.0].",
         "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0"),
-    "GPL-3.0": (
-        "This work is licensed under [the GNU General Public License, version 3].",
-        "This program is free software: you can redistribute it and/or modify it under the terms of [the GNU "
-        "General Public License] as published by the Free Software Foundation, either [version 3] of the License, "
-        "or (at your option) any later version."),
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed under the [Apache License 2.0].",
+        "Licensed under the [Apache 2.0] license."),
+    "GPL-3.0": _gnu("General", "GPL", "3"),
+    "GPL-2.0": _gnu("General", "GPL", "2"),
+    "LGPL-3.0": _gnu("Lesser General", "LGPL", "3", "library"),
+    "LGPL-2.1": _gnu("Lesser General", "LGPL", "2.1", "library"),
+    "LGPL-2.0": _gnu("Library General", "LGPL", "2", "library"),
+    "AGPL-3.0": _gnu("Affero General", "AGPL", "3"),
+    "BSD-3-Clause": (
+        _BSD + " Neither [the name of] the copyright holder nor the names of its contributors may be used to [endorse or "
+        "promote] products derived from this software without specific prior written permission.",
+        "Licensed under the [BSD 3-Clause] License.",
+        "Licensed under the [3-Clause BSD] License."),
+    "BSD-2-Clause": (
+        _BSD, "Licensed under the [BSD 2-Clause] License.", "Licensed under the [2-Clause BSD] License."),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Licensed under the [Mozilla Public License 2.0].",
+        "Licensed under the [Mozilla Public License, version 2.0].",
+        "Licensed under the [MPL 2.0]."),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the [Eclipse Public License 2.0] "
+        "which is available at https://www.eclipse.org/legal/epl-2.0",
+        "Licensed under the [Eclipse Public License 2.0].",
+        "Licensed under the [Eclipse Public License, version 2.0]."),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",),
-    "CC-BY-4.0": ("Licensed under [CC BY 4.0].",),
-    "CC-BY-SA-4.0": ("Licensed under [CC BY-SA 4.0].",),
-    "CC-BY-NC-4.0": ("Licensed under [CC BY-NC 4.0].",),
-    "CC-BY-ND-4.0": ("Licensed under [CC BY-ND 4.0].",),
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Licensed under [the ISC License]."),
+    "0BSD": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is [hereby "
+        "granted. THE SOFTWARE IS PROVIDED] \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE",),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions",
+        "Licensed under [the zlib License]."),
+    "BSL-1.0": (
+        "Distributed under the [Boost Software License, Version 1.0].",),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means.",
+        "Released under [the Unlicense]."),
+    "CC0-1.0": (
+        "To the extent possible under law, the author has [waived all copyright] and related or neighboring rights to this "
+        "work.",
+        "To the extent possible under law, the author(s) have [dedicated all copyright] and related and neighboring rights "
+        "to this software to the public domain worldwide.",
+        "Licensed under [CC0 1.0].",
+        "Released under [CC0]."),
+    **{f"CC-{code}-{version}": _creative_commons(code, name, version) for version in ("4.0", "3.0") for code, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))},
 }
 
 _PLAIN = np.arange(256, dtype=np.uint8)

@@ -293,6 +293,13 @@ def test_licences_and_versions_are_told_apart(spark):
     assert [[p[0] for p in each] for each in found] == [[name] for name in texts.values()]
 
 
+def test_every_licence_of_a_text_is_found(spark):
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    texts = [both, "\n".join([prose(1), licences.TEMPLATES["ISC"][0], prose(2), *["Licensed under CC BY 4.0."] * 3])]
+    assert licences_of(spark, texts) == [[("MIT", 0, 0), ("Apache-2.0", 0, 0)],
+                                         [("ISC", 1, 1), *(("CC-BY-4.0", i, i) for i in (3, 4, 5))]]
+
+
 def test_nearest_codes_equal_exhaustive_search(spark):
     draw = np.random.default_rng(3)
     codes = draw.integers(-2 ** 63, 2 ** 63 - 1, 400)

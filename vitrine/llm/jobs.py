@@ -72,9 +72,10 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first licence passage of every document, if any."""
+    """One row for every document and licence passage; a document without any has one row
+    of NULLs."""
     return (read_table(spark, data_dir, "documents")
-            .select("doc_id", F.get(licence_passages(F.col("text")), F.lit(0)).alias("found")).select("doc_id", "found.*"))
+            .select("doc_id", F.explode_outer(licence_passages(F.col("text"))).alias("found")).select("doc_id", "found.*"))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

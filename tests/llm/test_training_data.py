@@ -244,6 +244,36 @@ def test_salvage_goes_on_after_damage():
     assert any(r.error for r in found) and list(warc.salvage(b"")) == []
 
 
+def test_salvage_keeps_what_inflates_before_damage():
+    """The archives are broken on purpose."""
+    import gzip
+    draw = random.Random(4)
+    packed = gzip.compress(b"".join(record(f"r{i}", draw.randbytes(400)) for i in range(100)))
+    checksum = packed[:-8] + bytes([packed[-8] ^ 1]) + packed[-7:]
+    found = list(warc.salvage(checksum + gzip.compress(record("next", b"x"))))
+    assert [r.headers["warc-record-id"] for r in found if not r.error] == [*(f"<r{i}>" for i in range(100)), "<next>"]
+    stream = zlib.compressobj(wbits=31)
+    sound = stream.compress(b"".join(record(f"r{i}", draw.randbytes(400)) for i in range(50))) + stream.flush(zlib.Z_FULL_FLUSH)
+    found = list(warc.salvage(sound + b"\xff" * 3000 + gzip.compress(record("next", b"x"))))
+    assert [r.size for r in found if r.error] == [3000] and sum(not r.error for r in found) == 51
+
+
+def test_damage_to_a_written_archive_costs_one_record(spark, tmp_out):
+    """The archive is broken on purpose."""
+    import gzip
+    from pathlib import Path
+    pages = spark.createDataFrame([(i, f"http://x/{i}", prose(i)) for i in range(50)] + [(50, "http://x/50", "é" * 9_000_000)],
+                                  "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, f"{tmp_out}/pages")
+    files = [f.read_bytes() for f in Path(tmp_out, "pages").glob("part-*")]
+    assert sum(gzip.decompress(f).count(b"WARC/1.1\r\n") for f in files) == 51
+    assert sum(not r.error for f in files for r in warc.salvage(f)) == 51
+    raw = max(files, key=lambda f: sum(1 for _ in warc.salvage(f)))
+    whole = sum(1 for _ in warc.salvage(raw))
+    broken = raw[:60] + b"\xff" * 20 + raw[80:]
+    assert whole > 1 and sum(not r.error for r in warc.salvage(broken)) == whole - 1
+
+
 def test_fingerprints_find_edits(spark):
     lines = [prose(i, 30) for i in range(20)]
     edited = lines[:15] + ["changed"] + lines[16:]

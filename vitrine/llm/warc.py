@@ -4,9 +4,10 @@ The writer stores each distinct payload once; further pages with it become revis
 records.  Archives go through Spark's text writer, so any file system works and a lost
 executor leaves no half-written archive behind.
 
-The reader trusts nothing it has not checked.  Where a gzip member breaks off, or a record
-has no valid header, the wrong length or the wrong digest, it searches for the next member
-or version line that holds up, goes on from there and reports the bytes it had to skip.
+The reader trusts nothing it has not checked.  Where a gzip member breaks off, it keeps
+what inflates up to the damage and goes on at the next member.  Where a record has no valid
+header, the wrong length or the wrong digest, it searches for the next version line that
+holds up.  It reports the bytes it had to skip.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
 _CHUNK = 1 << 16
+_MEMBER_BYTES = 1 << 23
 
 SCHEMA = ("file string, offset long, record_type string, record_id string, target_uri string, "
           "refers_to string, payload_bytes long, payload_digest string, payload binary, error string")
 
 
 class Record(NamedTuple):
-    """A record, or a skipped gap: then ``error`` says why and ``size`` is its length."""
+    """A record, or a skipped gap: then ``error`` says why and ``size`` is its length, in
+    bytes of the file where they could not be inflated."""
 
     offset: int
     headers: dict[str, str]
@@ -53,14 +56,28 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.upper(F.concat(*parts)), digits, letters)
 
 
+def _member(record: Column) -> Column:
+    """A record as a gzip member of its own, without the last byte.  That byte is the highest
+    of the inflated size and always zero, because longer records go on in further members."""
+    @F.arrow_udf("binary")
+    def run(column: pa.Array) -> pa.Array:
+        out = []
+        for value in column:
+            raw = value.as_buffer()
+            parts = [zlib.compress(raw[a:a + _MEMBER_BYTES], wbits=31) for a in range(0, len(raw), _MEMBER_BYTES)]
+            out.append(b"".join(parts)[:-1])
+        return pa.array(out, pa.binary())
+    return run(record)
+
+
 def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0,
                    date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per row of ``pages`` (page_id, url, html) into new archives.
 
     The payload is the html in UTF-8; a missing one is empty.  Of the pages with equal
     payloads of at least ``revisit_from`` bytes, that with the largest page_id is stored as
-    response and the others refer to it.  Every archive is one gzip member of at most a
-    thousand records, so damage to it stays local.
+    response and the others refer to it.  An archive has at most a thousand records, each a
+    gzip member of its own, so damage costs no other record.
     """
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     urn = lambda page: F.concat(F.lit(f"<{PAGE_URN}"), page.cast("string"), F.lit(">"))
@@ -81,34 +98,64 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0,
             "WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("Content-Type", F.lit("application/http; msgtype=response")),
-        line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n"))
-    (rows.select(record.alias("value")).write
-     .option("lineSep", "\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE)
+        line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n\r\n"))
+    # The writer ends every line with the zero byte that the members lack.
+    (rows.select(_member(record).cast("string").alias("value")).write
+     .option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", RECORDS_PER_FILE)
      .text(folder))
 
 
-def _members(raw: bytes) -> Iterator[tuple[int, bytes, str | None]]:
-    """Inflated stretches of an archive with their place; a broken stretch ends in an
-    error, and reading goes on at the next gzip member."""
+def _before_damage(inflate, chunk: bytes) -> tuple[bytes, int]:
+    """What a chunk that fails to inflate gives up to the damage, and the place of the first
+    bad byte.  Ever smaller steps close in on it."""
+    out, at, step = [], 0, _CHUNK >> 1
+    while step:
+        trial = inflate.copy()
+        try:
+            out.append(trial.decompress(chunk[at:at + step]))
+            inflate, at = trial, at + step
+        except zlib.error:
+            pass
+        step >>= 1
+    rest = chunk[at:at + 1]
+    try:
+        while piece := inflate.decompress(rest, 1):
+            out.append(piece)
+            rest = inflate.unconsumed_tail
+    except zlib.error:
+        pass
+    return b"".join(out), at
+
+
+def _members(raw: bytes) -> Iterator[tuple[bytes, str | None, int]]:
+    """Inflated stretches of an archive; a broken one ends in an error and the number of the
+    file's bytes that are skipped, and reading goes on at the next gzip member."""
     at = 0
     while at < len(raw):
         if raw[at:at + 3] != _MEMBER:
             after = raw.find(_MEMBER, at)
             plain = raw[at:] if after < 0 or _VERSION.match(raw, at) else raw[at:after]
-            yield at, plain, None
+            yield plain, None, 0
             at += len(plain)
             continue
         inflate, out, error, place = zlib.decompressobj(31), [], None, at
-        try:
-            while not inflate.eof and place < len(raw):
-                out.append(inflate.decompress(raw[place:place + _CHUNK]))
-                place += _CHUNK
-            error = None if inflate.eof else "gzip member breaks off"
-        except zlib.error as problem:
-            error = str(problem)
-        end = min(place, len(raw)) - len(inflate.unused_data) if not error else raw.find(_MEMBER, at + 1)
-        yield at, b"".join(out), error
-        at = end if end > at else len(raw)
+        while not inflate.eof and place < len(raw) and not error:
+            chunk, before = raw[place:place + _CHUNK], inflate.copy()
+            try:
+                out.append(inflate.decompress(chunk))
+                place += len(chunk)
+            except zlib.error as problem:
+                error = str(problem)
+                sound, bad = _before_damage(before, chunk)
+                out.append(sound)
+                place += bad
+        if not error and inflate.eof:
+            at = place - len(inflate.unused_data)
+            yield b"".join(out), None, 0
+            continue
+        after = raw.find(_MEMBER, at + 1)
+        at = after if after > 0 else len(raw)
+        yield b"".join(out), error or "gzip member breaks off", max(at - place, 0)
 
 
 def _parse(data: bytes, start: int) -> tuple[Record, int] | None:
@@ -134,11 +181,23 @@ def _parse(data: bytes, start: int) -> tuple[Record, int] | None:
     return Record(start, headers, payload, len(payload)), end + 4
 
 
+def _stretches(raw: bytes) -> Iterator[tuple[bytes, str | None, int]]:
+    """Inflated stretches with sound neighbours joined while a record may go on in the next."""
+    held: list[bytes] = []
+    for data, error, skipped in _members(raw):
+        held.append(data)
+        if error or len(data) != _MEMBER_BYTES:
+            yield b"".join(held), error, skipped
+            held = []
+    if held:
+        yield b"".join(held), None, 0
+
+
 def salvage(raw: bytes) -> Iterator[Record]:
     """All sound records of an archive, compressed or not, and the gaps between them.
     Offsets count inflated bytes."""
     base = 0
-    for place, data, error in _members(raw):
+    for data, error, skipped in _stretches(raw):
         at = lost = 0
         while at < len(data):
             found = _parse(data, at) if _VERSION.match(data, at) else None
@@ -150,9 +209,11 @@ def salvage(raw: bytes) -> Iterator[Record]:
             else:
                 later = _VERSION.search(data, at + 1)
                 at = later.start() if later else len(data)
-        if lost < len(data) or error:
-            yield Record(base + lost, {}, b"", len(data) - lost, error or "no valid record")
+        if lost < len(data):
+            yield Record(base + lost, {}, b"", len(data) - lost, "no valid record")
         base += len(data)
+        if error:
+            yield Record(base, {}, b"", skipped, error)
 
 
 def _read(keep_payload: bool):

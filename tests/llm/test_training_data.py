@@ -286,6 +286,23 @@ def test_fingerprints_find_edits(spark):
     assert [r.f for r in got] == [fingerprints.tree(t or "") for t in ODD]
 
 
+def test_fingerprints_locate_moved_paragraphs():
+    lines = [prose(i, 30) for i in range(20)]
+    swapped = [*lines[:9], lines[10], lines[9], *lines[11:]]
+    found = fingerprints.edited_paragraphs(*(fingerprints.tree("\n".join(x)) for x in (lines, swapped)))
+    assert len(found) == 1 and found[0] in (9, 10)
+    draw = random.Random(8)
+    for _ in range(200):
+        one, two = ([draw.choice("abcd") for _ in range(draw.randint(1, 20))] for _ in range(2))
+        common = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
+        for i, x in enumerate(one):
+            for j, y in enumerate(two):
+                common[i + 1][j + 1] = common[i][j] + 1 if x == y else max(common[i][j + 1], common[i + 1][j])
+        out = fingerprints._out_of_order(one, two)
+        rest, left = [y for j, y in enumerate(two) if j not in out], iter(one)
+        assert len(rest) == common[-1][-1] and all(y in left for y in rest)
+
+
 def test_licences_are_found_in_long_texts(spark):
     grant = "\n".join(re.findall(r".{1,70}(?:\s|$)", licences.TEMPLATES["MIT"][2]))
     texts = [*ODD, prose(1) + "\n" + "licensed under CC-BY-NC 4.0\n" + prose(2), prose(3) + "\n" + grant,

@@ -4,8 +4,8 @@ A text is cut into sections (at blank lines, or every eight lines), paragraphs (
 passages (32 characters).  Each node's hash covers its children's, so equal roots mean
 equal texts, and comparing two trees only descends where branches differ.
 
-The tree is written as text: the root, then one ``/`` per section, one ``.`` per paragraph
-and eight hexadecimal digits per passage.
+The tree is written as text: the root's 32 hexadecimal digits, then for each section ``/``
+and its 16 digits, for each of its paragraphs ``.`` and 16 digits, and 8 for each passage.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 PASSAGE = 32
 SECTION_LINES = 8
 _DIGITS = 8
+_NODE = 16
 
 
 def _sections(text: str) -> list[list[str]]:
@@ -31,24 +32,38 @@ def _sections(text: str) -> list[list[str]]:
     return [s for s in sections if s]
 
 
+def _digest(raw: bytes) -> bytes:
+    return blake2b(raw, digest_size=16).digest()
+
+
 def tree(text: str) -> str:
     """The fingerprint of one text."""
-    whole, out = blake2b(digest_size=16), []
+    sections, out = [], []
     for section in _sections(text):
-        lines = []
+        paragraphs, lines = [], []
         for line in section:
             raw = line.encode("utf-32-le")
-            lines.append("".join([blake2b(raw[i:i + 4 * PASSAGE], digest_size=_DIGITS // 2).hexdigest()
-                                  for i in range(0, len(raw), 4 * PASSAGE)]))
-            whole.update(blake2b(raw, digest_size=16).digest())
-        out.append("/" + ".".join(lines))
-    return whole.hexdigest() + "".join(out)
+            passages = [_digest(raw[i:i + 4 * PASSAGE]) for i in range(0, len(raw), 4 * PASSAGE)]
+            paragraphs.append(_digest(b"".join(passages)))
+            lines.append("." + paragraphs[-1].hex()[:_NODE] + "".join([p.hex()[:_DIGITS] for p in passages]))
+        sections.append(_digest(b"".join(paragraphs)))
+        out.append("/" + sections[-1].hex()[:_NODE] + "".join(lines))
+    return _digest(b"".join(sections)).hex() + "".join(out)
 
 
-def _unshared(left: list[str], right: list[str]) -> tuple[list[str], list[str]]:
-    """Branches of each side without an equal on the other."""
-    one, two = Counter(left), Counter(right)
-    return list((one - two).elements()), list((two - one).elements())
+def _unshared(left: list[str], right: list[str], digits: int) -> tuple[list[str], list[str]]:
+    """Branches of each side without an equal on the other, told by their first digits."""
+    def rest(branches: list[str], others: list[str]) -> list[str]:
+        known = Counter(b[:digits] for b in others)
+        out = []
+        for branch in branches:
+            if known[branch[:digits]]:
+                known[branch[:digits]] -= 1
+            else:
+                out.append(branch)
+        return out
+
+    return rest(left, right), rest(right, left)
 
 
 def alike(left: str, right: str) -> float:
@@ -56,26 +71,50 @@ def alike(left: str, right: str) -> float:
     if left[:32] == right[:32]:
         return 1.0
     sides = left.split("/")[1:], right.split("/")[1:]
-    size = lambda branches: sum(len(b) - b.count(".") for b in branches) // _DIGITS
-    total = size(sides[0]) + size(sides[1])
-    sides = _unshared(*sides)
-    sides = _unshared(*(".".join(side).split(".") for side in sides))
-    sides = _unshared(*([b[i:i + _DIGITS] for b in side for i in range(0, len(b), _DIGITS)] for side in sides))
+    total = sum(len(b) - _NODE - b.count(".") * (_NODE + 1) for side in sides for b in side) // _DIGITS
+    sides = _unshared(*sides, _NODE)
+    sides = _unshared(*([p for b in side for p in b.split(".")[1:]] for side in sides), _NODE)
+    sides = _unshared(*([b[i:i + _DIGITS] for b in side for i in range(_NODE, len(b), _DIGITS)] for side in sides), _DIGITS)
     return min(1 - (len(sides[0]) + len(sides[1])) / total, 1 - 1e-9) if total else 0.0
 
 
+def _out_of_order(left: list[str], right: list[str]) -> list[int]:
+    """Places on the right outside a longest common subsequence.  Each row of its table is
+    one integer whose zero bits mark where the length grows."""
+    places: dict[str, int] = {}
+    for place, branch in enumerate(right):
+        places[branch] = places.get(branch, 0) | 1 << place
+    full = (1 << len(right)) - 1
+    rows = [full]
+    for branch in left:
+        met = rows[-1] & places.get(branch, 0)
+        rows.append((rows[-1] + met | rows[-1] - met) & full)
+    out, row, place = [], len(left), len(right) - 1
+    while place >= 0:
+        if rows[row] >> place & 1:
+            out.append(place)
+            place -= 1
+        else:
+            row -= 1
+            if rows[row] >> place & 1:
+                place -= 1
+    return out[::-1]
+
+
 def edited_paragraphs(left: str, right: str) -> list[int]:
-    """Numbers (from 0) of the right text's paragraphs that the left text doesn't have."""
+    """Numbers (from 0) of the right text's paragraphs that are new, changed or moved against
+    the left text.  Equal sections at either end are not entered."""
     if left[:32] == right[:32]:
         return []
-    known = Counter(left[33:].replace("/", ".").split("."))
-    edited = []
-    for number, branch in enumerate(right[33:].replace("/", ".").split(".")):
-        if known[branch]:
-            known[branch] -= 1
-        else:
-            edited.append(number)
-    return edited
+    one, two = left.split("/")[1:], right.split("/")[1:]
+    first = 0
+    while one and two and one[0][:_NODE] == two[0][:_NODE]:
+        first += two[0].count(".")
+        one, two = one[1:], two[1:]
+    while one and two and one[-1][:_NODE] == two[-1][:_NODE]:
+        one, two = one[:-1], two[:-1]
+    sides = ([p[:_NODE] for b in side for p in b.split(".")[1:]] for side in (one, two))
+    return [first + place for place in _out_of_order(*sides)]
 
 
 def fingerprint(text: Column) -> Column:
@@ -96,7 +135,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def edits(left: Column, right: Column) -> Column:
-    """Paragraph numbers of the second text that the first doesn't have (array<int>)."""
+    """Numbers of the second text's new, changed or moved paragraphs (array<int>)."""
     @F.arrow_udf("array<int>")
     def run(one: pa.Array, two: pa.Array) -> pa.Array:
         return pa.array([edited_paragraphs(a, b) if a is not None and b is not None else None

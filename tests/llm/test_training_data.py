@@ -361,6 +361,19 @@ def test_nearest_codes_equal_exhaustive_search(spark):
         assert [(r.distance, r.neighbour) for r in found if r.id == query] == want
 
 
+def test_codes_of_long_vectors_use_every_component(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.standard_normal((300, 150))
+    vectors[:, :64] = 1
+    frame = spark.createDataFrame([*enumerate(vectors.tolist()), (300, None)], "id long, vector array<double>")
+    codes = frame.select("id", hamming.sign_code(F.col("vector")).alias("code"))
+    found = hamming.nearest_codes(codes, codes.filter("id < 10"), k=5).orderBy("id", "rank").collect()
+    for query in range(10):
+        apart = ((vectors > 0) != (vectors[query] > 0)).sum(1)
+        want = sorted((int(d), i) for i, d in enumerate(apart) if i != query)[:5]
+        assert [(r.distance, r.neighbour) for r in found if r.id == query] == want
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, ["x"]).limit(0)
     codes = none.select(F.col("doc_id").alias("id"), F.col("node").alias("code"))

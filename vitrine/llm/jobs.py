@@ -91,5 +91,5 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten nearest sign codes among all embeddings for every twentieth embedding."""
     codes = read_table(spark, data_dir, "embeddings").select(
-        F.col("vec_id").alias("id"), F.when(F.col("embedding").isNotNull(), sign_code(F.col("embedding"))).alias("code"))
+        F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.filter("id % 20 = 0")).withColumnRenamed("id", "vec_id")

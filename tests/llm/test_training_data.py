@@ -17,7 +17,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, fingerprints, hamming, licences, mixing, near_duplicates, quality, toxicity, warc
+from vitrine.llm import bpe, fingerprints, hamming, language_model, licences, mixing, near_duplicates, quality, toxicity, warc
 from vitrine.llm.language_model import score_documents
 
 DOCUMENTS = "doc_id long, text string, source string, score double, node long, bucket string"
@@ -165,6 +165,14 @@ def test_language_model_counts_and_probabilities(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_learns_from_all_blocks(spark, monkeypatch):
+    documents = table(spark, [prose(i, 20 + i) for i in range(60)])
+    whole = {r.doc_id: r.score for r in score_documents(documents, F.lit(True)).collect()}
+    monkeypatch.setattr(language_model, "BLOCK_ROWS", 4)
+    parts = {r.doc_id: r.score for r in score_documents(documents, F.lit(True)).collect()}
+    assert parts == pytest.approx(whole)
+
+
 def test_classifiers_tell_held_out_texts(spark):
     texts, toxic, good = [], [], []
     for i in range(240):

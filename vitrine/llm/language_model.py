@@ -3,7 +3,8 @@
 A token's probability mixes three estimates: its share after the token before it, its
 share of all tokens, and an equal share for every known type and one unknown.  How much
 each counts depends on how often the context was seen.  The mixture weights come from
-expectation-maximisation over documents whose own n-grams are deleted from the counts.
+expectation-maximisation over all training documents, with each one's own n-grams deleted
+from the counts.
 
 Counts are exchanged in bulk.  Documents are dealt to blocks; a block asks once for each
 distinct n-gram it holds, sending sorted hashes cut into key ranges.  Each range adds up
@@ -24,9 +25,6 @@ from vitrine.llm.text import mix, slices, words
 from vitrine.session import run_folder
 
 BLOCK_ROWS = 3000
-#: The training documents of one block in this many are held out, each deleted from the
-#: counts in turn, to learn the mixture weights.
-HELD_OUT_EVERY = 8
 LEVELS = 40
 _STEPS_PER_E = 20
 _END = np.uint64(0x5851F42D4C957F2C)
@@ -135,8 +133,9 @@ def _held_out_cells(size: int):
         level, near, far = _estimates(*left, size)
         steps = [np.where(p > 0, np.round(np.log(np.maximum(p, 1e-300)) * _STEPS_PER_E), 1).astype(np.int64)
                  for p in (near, far)]
-        cells, n = np.unique(np.stack([level, *steps]), axis=1, return_counts=True)
-        return pa.table({"level": cells[0], "near": cells[1], "far": cells[2], "n": n})
+        # The three numbers of a cell share one integer, which sorts faster than columns.
+        cells, n = np.unique(level << 32 | 1 - steps[0] << 16 | 1 - steps[1], return_counts=True)
+        return pa.table({"level": cells >> 32, "near": 1 - (cells >> 16 & 0xFFFF), "far": 1 - (cells & 0xFFFF), "n": n})
     return run
 
 
@@ -198,9 +197,8 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     seen = answers.filter("block is null").agg(F.sum("tokens"), F.sum("types")).first()
     tokens, types = seen[0] or 0, seen[1] or 0
     answers = answers.filter("block is not null").select("block", "part", "totals")
-    held_out = F.col("block") % HELD_OUT_EVERY == 0
-    cells = (blocks.filter(held_out).groupBy("block").cogroup(answers.filter(held_out).groupBy("block"))
-            .applyInArrow(_held_out_cells(tokens), "level long, near long, far long, n long")
+    cells = (blocks.groupBy("block").cogroup(answers.groupBy("block"))
+             .applyInArrow(_held_out_cells(tokens), "level long, near long, far long, n long")
              .groupBy("level", "near", "far").agg(F.sum("n")).collect())
     weights = _mixture(np.array([tuple(c) for c in cells], np.int64).reshape(-1, 4), types)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -10,8 +10,11 @@ from vitrine.llm import bpe, quality, toxicity, warc
 from vitrine.llm.hamming import nearest_codes, sign_code
 from vitrine.llm.language_model import score_documents
 from vitrine.llm.licences import licence_passages
+from vitrine.llm.linked_vectors import linked_vectors
 from vitrine.llm.mixing import in_training_order, mixing_plan
 from vitrine.llm.near_duplicates import near_duplicate_classes
+from vitrine.llm.spelling_variants import spelling_variants, word_counts
+from vitrine.llm.whitening import whitened_vectors
 from vitrine.session import run_folder
 from vitrine.sources.tables import read_table
 
@@ -93,3 +96,28 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.filter("id % 20 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants among the frequent words of all documents.
+
+    Every 199th pair of document and word, by checksum, has lost one letter, so the groups
+    can be checked against known slips."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    found = F.regexp_extract_all("text", F.lit(r"[A-Za-z\u00C0-\u00FF]{6,}"), F.lit(0))
+    runs = (read_table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("run"))
+            .withColumn("run", F.translate("run", capitals, capitals.lower())))
+    run, mark = F.col("run"), F.crc32(F.concat_ws(":", "doc_id", "run"))
+    slip = F.pmod(mark, F.char_length(run)).cast("int")
+    word = F.when(mark % 199 == 0, F.concat(F.substr(run, F.lit(1), slip), F.substr(run, slip + 2))).otherwise(run)
+    return spelling_variants(word_counts(runs, word, shortest=6, least=5))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings of cosine 0.9 and more."""
+    return linked_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their four leading principal axes."""
+    return whitened_vectors(read_table(spark, data_dir, "embeddings"))

@@ -38,6 +38,8 @@ BANDS = 50
 BITS = 4
 WORDS = COMPONENTS // 64
 MARKS = [f"marks_{bit}_{i}" for bit in range(BITS) for i in range(WORDS)]
+#: Most ids (8 bytes each) that are broadcast.
+SENT_IDS = 1_000_000
 #: Standard deviations by which signatures may understate a similarity.  They then miss a link
 #: more rarely than the bands do.
 MARGIN = 5
@@ -152,7 +154,14 @@ def overlap(left: Column, right: Column) -> Column:
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts really overlap enough."""
+    """The pairs (a, b) whose texts really overlap enough.
+
+    Texts without a partner are left out before any text is shuffled, as long as the ids
+    of the others are few enough to be sent everywhere."""
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    if ids.count() <= SENT_IDS:
+        texts = texts.join(F.broadcast(ids), "id", "left_semi")
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
     return (pairs.join(side("b"), "b").join(side("a"), "a")
             .filter(overlap(F.col("a_text"), F.col("b_text")) >= similarity).select("a", "b"))
@@ -190,7 +199,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     groups = sketches.groupBy("high", "low").agg(F.min("id").alias("node"))
     copies = sketches.select("id", "high", "low").join(groups, ["high", "low"]).select("id", "node")
     buckets = (sketches.join(groups.withColumnRenamed("node", "id"), ["high", "low", "id"], "left_semi")
-               .select(F.col("id").alias("node"), F.explode("bands").alias("bucket")))
+               .select(F.col("id").alias("node"), F.explode("bands").alias("bucket"))
+               # One shuffle serves both the search for shared buckets and the removal of the others.
+               .repartition("bucket"))
     live = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")) \
         .filter("first < last").select("bucket")
     members = buckets.join(live, "bucket").distinct().checkpoint()
@@ -217,17 +228,20 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
         bits = 1 if roots is None else BITS
         kept = MARKS[:bits * WORDS]
         # A pair that may lead each other is taken from one side, and later only in its first common band.
-        once = ~leads | (F.col("node") < F.col("leader"))
         if roots is not None:
             kept = [*kept, "short"]
+            once = ~leads | (F.col("node") < F.col("leader"))
             once &= F.get(F.array_intersect("short", "lead_short"), F.lit(0)) == _short(F.col("bucket"))
         marks = (sketches.withColumn("short", F.transform("bands", _short)).select(F.col("id").alias("node"), *kept)
                  .join(here.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
         lead = marks.select(F.col("node").alias("leader"), *(F.col(m).alias(f"lead_{m}") for m in kept))
-        leaders = here.filter(leads).select("bucket", F.col("node").alias("leader"), F.col("class").alias("led"))
-        pairs = (here.select("bucket", "node", "class").join(marks, "node")
-                 .join(leaders.join(lead, "leader"), "bucket")
-                 .filter((F.col("class") != F.col("led")) & _alike(similarity, bits) & once)
+        if roots is None:
+            pairs = here.filter(~leads).select("node", "leader").distinct().join(marks, "node").join(lead, "leader")
+        else:
+            leaders = here.filter(leads).select("bucket", F.col("node").alias("leader"), F.col("class").alias("led"))
+            pairs = (here.select("bucket", "node", "class").join(marks, "node")
+                     .join(leaders.join(lead, "leader"), "bucket").filter((F.col("class") != F.col("led")) & once))
+        pairs = (pairs.filter(_alike(similarity, bits))
                  .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
         if roots is not None:
             edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))

@@ -140,12 +140,21 @@ def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                           pa.array(counts, pa.binary())], ["label", "terms", "counts"])
 
 
-def _latent_axes(rows: np.ndarray, size: int) -> np.ndarray:
+def _dense(terms: Terms, values: np.ndarray, rows: int) -> Iterator[np.ndarray]:
+    """The term matrix in blocks of rows, so it never exists as a whole."""
+    for a in range(0, rows, 256):
+        low, high = np.searchsorted(terms.doc, (a, a + 256))
+        block = np.zeros((min(256, rows - a), TERMS), np.float32)
+        block[terms.doc[low:high] - a, terms.term[low:high]] = values[low:high]
+        yield block
+
+
+def _latent_axes(terms: Terms, values: np.ndarray, rows: int, size: int) -> np.ndarray:
     """Leading right singular vectors, by subspace iteration from a fixed start."""
-    start = np.random.default_rng(0).standard_normal((rows.shape[1], size + 16)).astype(np.float32)
+    start = np.random.default_rng(0).standard_normal((TERMS, size + 16)).astype(np.float32)
     for _ in range(4):
-        start, _ = np.linalg.qr(rows.T @ (rows @ start))
-    _, _, turn = np.linalg.svd(rows @ start, full_matrices=False)
+        start, _ = np.linalg.qr(sum(block.T @ (block @ start) for block in _dense(terms, values, rows)))
+    _, _, turn = np.linalg.svd(np.concatenate([block @ start for block in _dense(terms, values, rows)]), full_matrices=False)
     return np.ascontiguousarray((start @ turn.T)[:, :size], np.float32)
 
 
@@ -170,11 +179,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
     spread = np.bincount(terms.term, minlength=TERMS)
     weights = np.where(spread > 0, np.log((1 + len(rows)) / (1 + spread)), 0).astype(np.float32)
     values = _weighted(terms, weights, len(rows))
-    known = np.zeros((len(rows), TERMS), np.float32)
-    known[terms.doc, terms.term] = values
-    projection = _latent_axes(known, min(size, *known.shape))
+    projection = _latent_axes(terms, values, len(rows), min(size, len(rows)))
     prior = sizes.get(1, 0) / sum(sizes.values())
-    return QualityModel(weights, projection, _unit(known @ projection), marks, prior)
+    return QualityModel(weights, projection, _unit(_projected(terms, values, projection, len(rows))), marks, prior)
 
 
 def quality_score(text: Column, model: QualityModel, neighbours: int = 15) -> Column:

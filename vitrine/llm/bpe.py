@@ -95,7 +95,8 @@ def encode(text: Column, tokens: list[bytes]) -> Column:
         ends = np.r_[0, np.cumsum([len(row) // 4 for row in rows], dtype=np.int64)].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
-    return ids_of(text)
+    # Spark repeats a deterministic function wherever its column is used; encoding is too slow for that.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode(ids: Column, tokens: list[bytes]) -> Column:

@@ -106,6 +106,8 @@ def mixed_documents(documents: DataFrame, schedules: Sequence[tuple[float, float
 
     Rows that share an id share their places."""
     places = (mixing_plan(documents, schedules, most).dropDuplicates(["doc_id"])
-              .select(F.col("doc_id").alias("_placed"), F.explode("times").alias("_time")))
-    return (documents.join(places, documents["doc_id"].eqNullSafe(places["_placed"]))
-            .orderBy("_time", "_placed").select(*(documents[c] for c in documents.columns)))
+              .select(F.col("doc_id").alias("placed"), F.explode("times").alias("time")))
+    # Packed in one column, the documents' own names cannot clash with those of the plan.
+    return (documents.select(F.struct("*").alias("document"))
+            .join(places, F.col("document.doc_id").eqNullSafe(F.col("placed")))
+            .orderBy("time", "placed").select("document.*"))

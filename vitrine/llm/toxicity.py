@@ -121,17 +121,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     The fit reads a repeatable sample of at most ``per_class`` documents of each class
     and keeps the ``features`` n-grams whose presence differs most between the classes.
     Only counts of those and the sample's feature ids reach the driver.  Without labels,
-    or with one class only, every text scores the smoothed share of toxic labels.
+    or without labelled documents of both classes, every text scores the smoothed share of
+    toxic labels.
     """
     shared_dir(documents.sparkSession)
     sample, sizes = labelled_sample(documents, labels, label, per_class)
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     slots = np.zeros(1 << BITS, np.uint16)
-    prior = (toxic + 1) / (clean + toxic + 2)
-    if not clean or not toxic:
-        return ToxicityModel(slots, np.array([np.log(prior / (1 - prior))]))
     sample = sample.withColumn("text", F.lower("text")).repartition(8).checkpoint()
     picked = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    if len(picked) < 2:
+        return ToxicityModel(slots, np.array([np.log((toxic + 1) / (clean + 1))]))
     counts = (sample.mapInArrow(_bucket_counts, "bucket long, clean long, toxic long")
               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     share = [(F.col(c) + 1) / F.lit(picked.get(v, 0) + 2.0) for v, c in ((0, "clean"), (1, "toxic"))]

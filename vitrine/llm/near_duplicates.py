@@ -40,6 +40,8 @@ WORDS = COMPONENTS // 64
 MARKS = [f"marks_{bit}_{i}" for bit in range(BITS) for i in range(WORDS)]
 #: Most ids (8 bytes each) that are broadcast.
 SENT_IDS = 1_000_000
+#: Texts of one side of a comparison tile, about.
+TILE_TEXTS = 1000
 #: Standard deviations by which signatures may understate a similarity.  They then miss a link
 #: more rarely than the bands do.
 MARGIN = 5
@@ -131,40 +133,51 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["id", "high", "low", "bands", *MARKS])
 
 
-def overlap(left: Column, right: Column) -> Column:
-    """Weighted Jaccard similarity of two texts' runs of five words; 0 if either has none."""
-    @F.arrow_udf("double")
-    def compare(one: pa.Array, two: pa.Array) -> pa.Array:
-        out = []
-        for a in range(0, len(one), 64):
-            sides = []
-            for column in (one, two):
-                part = column.slice(a, 64)
-                runs, doc, count = _weighted_runs(words(*text_bytes(part), lower=True))
-                sides.append((mix(runs + doc.astype(np.uint64) * _B), doc, count))
-            (keys, doc, count), (others, other_doc, other_count) = sides
-            _, i, j = np.intersect1d(keys, others, assume_unique=True, return_indices=True)
-            rows = len(part)
-            shared = np.bincount(doc[i], np.minimum(count[i], other_count[j]), rows)
-            either = np.bincount(doc, count, rows) + np.bincount(other_doc, other_count, rows) - shared
-            out.append(shared / np.maximum(either, 1))
-        return pa.array(np.concatenate(out) if out else np.zeros(0))
-
-    return compare(left, right)
+def overlaps(one: pa.Array, two: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of the runs of five words of texts in the same place; 0 if
+    either has none."""
+    sides = []
+    for part in (one, two):
+        runs, doc, count = _weighted_runs(words(*text_bytes(part), lower=True))
+        sides.append((mix(runs + doc.astype(np.uint64) * _B), doc, count))
+    (keys, doc, count), (others, other_doc, other_count) = sides
+    _, i, j = np.intersect1d(keys, others, assume_unique=True, return_indices=True)
+    rows = len(one)
+    shared = np.bincount(doc[i], np.minimum(count[i], other_count[j]), rows)
+    either = np.bincount(doc, count, rows) + np.bincount(other_doc, other_count, rows) - shared
+    return shared / np.maximum(either, 1)
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts really overlap enough.
 
-    Texts without a partner are left out before any text is shuffled, as long as the ids
-    of the others are few enough to be sent everywhere."""
+    Pairs are dealt to tiles by the hashes of both ids, and a text is sent once to every
+    tile where it has a partner, not once for every partner.  Texts without a partner are
+    left out before any text is shuffled, as long as the ids of the others are few enough
+    to be sent everywhere."""
     pairs = pairs.checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    if ids.count() <= SENT_IDS:
+    paired = ids.count()
+    if paired <= SENT_IDS:
         texts = texts.join(F.broadcast(ids), "id", "left_semi")
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .filter(overlap(F.col("a_text"), F.col("b_text")) >= similarity).select("a", "b"))
+    side = lambda name: F.pmod(F.xxhash64(name), F.lit(paired // TILE_TEXTS + 1)).alias(f"tile_{name}")
+    pairs = pairs.select("a", "b", side("a"), side("b"))
+    sent = (pairs.select(F.col("tile_a").alias("to_a"), F.col("tile_b").alias("to_b"), F.explode(F.array("a", "b")).alias("id"))
+            .distinct().join(texts, "id"))
+
+    def linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        place = pa.table({"id": texts["id"], "row": np.arange(len(texts))})
+        found = (pairs.join(place.rename_columns(["a", "one"]), "a", join_type="inner")
+                 .join(place.rename_columns(["b", "two"]), "b", join_type="inner").sort_by([("a", "ascending"), ("b", "ascending")]))
+        column, kept = texts["text"].cast(pa.large_string()).combine_chunks(), []
+        for a in range(0, len(found), 64):
+            part = found.slice(a, 64)
+            alike = overlaps(column.take(part["one"]), column.take(part["two"])) >= similarity
+            kept.append(part.filter(pa.array(alike)).select(["a", "b"]))
+        return pa.concat_tables(kept or [found.select(["a", "b"])])
+
+    return (pairs.groupBy("tile_a", "tile_b").cogroup(sent.groupBy("to_a", "to_b"))
+            .applyInArrow(linked, "a long, b long").distinct())
 
 
 def _alike(similarity: float, bits: int) -> Column:

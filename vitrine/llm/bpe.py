@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: Splits a text into the pieces within which tokens may be merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 REMEMBERED_LENGTH = 64
 _TO_CHARACTER = {byte: byte + 256 for byte in range(256)}
 

@@ -10,12 +10,15 @@ return the written table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.config import AS_OF, DEFAULT_DAY
 from vitrine.operators import (
+    channels,
     ingest,
     market,
     models,
@@ -26,13 +29,16 @@ from vitrine.operators import (
     social,
     web,
 )
-from vitrine.plans import refresh
+from vitrine.plans import exports, refresh
 from vitrine.session import run_folder
 from vitrine.sources import sinks
 from vitrine.sources.tables import read_table, table_path
 from vitrine.streaming import live_kpi
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
@@ -45,6 +51,21 @@ def _target(spark: SparkSession, out: str | None, name: str) -> str:
     return out or f"{run_folder(spark, name)}/{name}"
 
 
+def _written(mart: DataFrame, name: str, out: str | None, partition_by: Sequence[str] = (),
+             cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Write a mart and return the written table, so that its readers do not build it again."""
+    path = _target(mart.sparkSession, out, name)
+    sinks.write_mart(mart, path, partition_by, cluster_by)
+    return mart.sparkSession.read.schema(mart.schema).parquet(path).select(*mart.columns)
+
+
+def _report(audit: DataFrame, path: str) -> None:
+    """Store a small audit beside the table it describes, and log it."""
+    sinks.export_json(audit, f"{path}_audit.json", audit.columns)
+    for row in audit.sparkSession.read.schema(audit.schema).json(f"{path}_audit.json").toLocalIterator():
+        log.info("%s: %s", path, row.asDict())
+
+
 # Web behaviour marts --------------------------------------------------------
 
 def flatten_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -56,8 +77,8 @@ def flatten_events(spark: SparkSession, data_dir: str, out: str | None = None) -
     return spark.read.parquet(path).select(*web.FLAT_COLUMNS)
 
 
-def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.daily_kpi(_events(spark, data_dir))
+def daily_kpi(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return _written(web.daily_kpi(_events(spark, data_dir)), "daily_kpi", out, ["event_date"], ["source", "medium"])
 
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +122,12 @@ def interest_affinity(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
     return web.interest_affinity(_events(spark, data_dir), as_of)
 
 
-def channel_sessions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return web.channel_sessions(_events(spark, data_dir), as_of)
+def channel_sessions(spark: SparkSession, data_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    return _written(web.channel_sessions(_events(spark, data_dir), as_of), "channel_sessions", out, ["event_date"])
+
+
+def conversion_paths(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
+    return channels.conversion_paths(_events(spark, data_dir), lookback_days)
 
 
 def landing_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -169,9 +194,14 @@ def channel_spend(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
                                 _t(spark, data_dir, "campaign_map"), as_of)
 
 
-def creative_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    return social.creative_performance(_t(spark, data_dir, "ad_insights"),
-                                       _events(spark, data_dir), as_of)
+def channel_comparison(spark: SparkSession, data_dir: str, start=None, end=None, shift: int = 7,
+                       as_of=AS_OF) -> DataFrame:
+    return channels.channel_comparison(channel_spend(spark, data_dir, as_of), start, end, shift, as_of)
+
+
+def creative_performance(spark: SparkSession, data_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    return _written(social.creative_performance(_t(spark, data_dir, "ad_insights"), _events(spark, data_dir), as_of),
+                    "creative_performance", out, ["event_date"])
 
 
 def creative_appeal(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -221,6 +251,10 @@ def appeal_scorecard(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     return reports_social.appeal_scorecard(creative_appeal(spark, data_dir, as_of), as_of=as_of)
 
 
+def appeal_by_format(spark: SparkSession, data_dir: str, start=None, end=None, as_of=AS_OF) -> DataFrame:
+    return reports_social.appeal_by_format(creative_appeal(spark, data_dir, as_of), start, end, as_of)
+
+
 def fatigue_summary(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return reports_social.fatigue_summary(creative_fatigue(spark, data_dir, as_of))
 
@@ -371,12 +405,34 @@ def load_ad_insights(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.parquet(path).select(*ingest.INSIGHT_COLUMNS)
 
 
+def load_insight_breakdowns(payloads: DataFrame, creatives: DataFrame, path: str) -> DataFrame:
+    """Replace the breakdown table at ``path`` by the landed pages' rows; an empty batch keeps
+    the old table."""
+    spark = payloads.sparkSession
+    batch = ingest.normalize_insight_breakdowns(payloads, creatives)
+    if not sinks.replace_snapshot(batch, path, partition_by=["event_date"]) and not sinks.path_exists(spark, path):
+        return batch
+    return spark.read.schema(batch.schema).parquet(path).select(*ingest.BREAKDOWN_COLUMNS)
+
+
+def reconcile_spend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write spend differences per day and ad, with a report of each day's ads and totals."""
+    rows = channels.reconcile_spend(_t(spark, data_dir, "ad_spend"), _t(spark, data_dir, "ad_insights"))
+    path = _target(spark, out, "spend_differences")
+    written = _written(rows, "spend_differences", path)
+    sinks.export_json(channels.reconciliation_by_day(written), f"{path}_by_day.json", ["event_date"])
+    return written
+
+
 def load_creatives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replace the creative snapshot unless the batch is empty."""
+    """Replace the creative snapshot unless the batch is empty, and report how many rows have
+    each text field."""
     batch = ingest.extract_creatives(_t(spark, data_dir, "ad_payloads"))
     path = _target(spark, out, "creatives")
     if sinks.replace_snapshot(batch, path):
-        return spark.read.parquet(path).select(*ingest.CREATIVE_COLUMNS)
+        loaded = spark.read.parquet(path).select(*ingest.CREATIVE_COLUMNS)
+        _report(ingest.creative_fill_audit(loaded), path)
+        return loaded
     return _t(spark, data_dir, "creatives").select(*ingest.CREATIVE_COLUMNS).distinct()
 
 
@@ -386,15 +442,17 @@ def creative_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_search_ads(spark: SparkSession, data_dir: str, as_of=AS_OF, retention_days: int = 180,
                     out: str | None = None) -> DataFrame:
-    """Apply landed re-fetches by brand and date range, expire old rows and
-    write the table."""
+    """Apply landed re-fetches by brand and date range, expire old rows, write the table and
+    report its totals per brand."""
     target = _t(spark, data_dir, "search_ads")
     batches = _t(spark, data_dir, "search_batches")
     applied = sinks.replace_ranges(target, batches, "event_date", "brand", "fetched_at")
     kept = sinks.apply_retention(applied, as_of, retention_days)
     path = _target(spark, out, "search_ads")
     sinks.write_mart(kept, path, partition_by=["event_date"], cluster_by=["brand"])
-    return spark.read.parquet(path).select(*ingest.SEARCH_COLUMNS)
+    loaded = spark.read.parquet(path).select(*ingest.SEARCH_COLUMNS)
+    _report(search.loaded_by_brand(loaded), path)
+    return loaded
 
 
 def normalize_search_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,6 +606,31 @@ def refresh_marts(spark: SparkSession, data_dir: str, out_root: str | None = Non
                                  only, skip, as_of)
 
 
+def export_reports(spark: SparkSession, data_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Write every dashboard report as JSON under ``out`` and list what was written."""
+    folder = out or run_folder(spark, "reports")
+    events = _events(spark, data_dir)
+    start, last = (dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days) for days in (90, 1))
+    recent = lambda days, build: lambda: sinks.apply_retention(build(), as_of, days)
+    reports = {
+        "daily_kpi": lambda: reports_web.as_report_text(reports_web.daily_kpi_report(daily_kpi(spark, data_dir), as_of)),
+        "funnel_dropoff": recent(90, lambda: web.funnel_dropoff(events)),
+        "cohort_retention": lambda: web.cohort_retention(events),
+        "multi_touch_attribution": lambda: web.multi_touch_attribution(events),
+        "rfm_segments": lambda: web.rfm_segments(events),
+        "new_vs_returning": recent(90, lambda: web.new_vs_returning(events)),
+        "time_heatmap": lambda: web.time_heatmap(events),
+        "engagement_tiers": recent(90, lambda: web.engagement_tiers(events, start, last)),
+        "referral_channels": recent(90, lambda: web.referral_channels(events, start, last)),
+        "demographics": recent(30, lambda: web.demographics(events, as_of)),
+        "interest_affinity": recent(30, lambda: web.interest_affinity(events, as_of)),
+        "channel_sessions": recent(30, lambda: web.channel_sessions(events, as_of)),
+        "channel_spend": recent(90, lambda: channel_spend(spark, data_dir, as_of)),
+        "creative_appeal": recent(60, lambda: creative_appeal(spark, data_dir, as_of)),
+    }
+    return exports.export_reports(spark, reports, folder)
+
+
 def live_kpi_stream(spark: SparkSession, data_dir: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the live KPI stream over the event export until it has caught

@@ -10,12 +10,15 @@ higher-order ``filter``/``aggregate`` for action lists, ``split`` and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.config import FX_TO_KRW
 from vitrine.functions import pct
+from vitrine.sources.schemas import INSIGHT_RECORD
 from vitrine.sources.sinks import latest_per_key
 from vitrine.sources.tables import read_payload_records, read_search_records
 
@@ -152,14 +155,9 @@ INSIGHT_COLUMNS = ["event_date", "date_end", "ad_id", "ad_name", "adset_id", "ad
                    "video_p75", "video_p100", "video_avg_watch_sec"]
 
 
-def normalize_ad_insights(payloads: DataFrame, fx: float = FX_TO_KRW) -> DataFrame:
-    """The typed daily per-ad insight table from landed pages."""
-    ins = read_payload_records(payloads, "insights").drop("page_account_id")
-    ins = _distinct_records(ins.withColumn("_d", F.col("date_start")), ["_d", "ad_id"]).drop("_d")
-    names = _distinct_records(read_payload_records(payloads, "ads")
-                              .select(F.col("id").alias("_ad"), F.col("name").alias("_name"),
-                                      "fetched_at"), ["_ad"]).drop("fetched_at")
-    j = ins.join(names, F.col("ad_id") == F.col("_ad"), "left")
+def _typed_insights(ad_name: Column, fx: float) -> list[Column]:
+    """The insight columns from API records: missing numbers are 0, amounts in other
+    currencies are converted."""
     krw = F.col("account_currency") == "KRW"
 
     def to_krw(c):
@@ -173,10 +171,10 @@ def normalize_ad_insights(payloads: DataFrame, fx: float = FX_TO_KRW) -> DataFra
 
     spend = d0("spend")
     value = pick_actions(F.col("action_values"), (PIXEL_PURCHASE, ONSITE_PURCHASE), False)
-    return j.select(
+    return [
         F.to_date("date_start").alias("event_date"), F.to_date("date_stop").alias("date_end"),
-        "ad_id", F.coalesce(F.nullif(F.col("ad_name"), F.lit("")), F.col("_name")).alias("ad_name"),
-        "adset_id", "adset_name", "campaign_id", "campaign_name",
+        F.col("ad_id"), ad_name.alias("ad_name"),
+        *map(F.col, ("adset_id", "adset_name", "campaign_id", "campaign_name")),
         i0("impressions").alias("impressions"), i0("reach").alias("reach"),
         d0("frequency").alias("frequency"), i0("clicks").alias("clicks"),
         i0("inline_link_clicks").alias("inline_link_clicks"),
@@ -190,7 +188,43 @@ def normalize_ad_insights(payloads: DataFrame, fx: float = FX_TO_KRW) -> DataFra
         pick_actions(F.col("actions"), ("view_content",), True).alias("meta_view_content"),
         *[sum_values(F.col(f"video_{p}_watched_actions")).alias(f"video_{p}")
           for p in ("p25", "p50", "p75", "p100")],
-        sum_values(F.col("video_avg_time_watched_actions")).alias("video_avg_watch_sec"))
+        sum_values(F.col("video_avg_time_watched_actions")).alias("video_avg_watch_sec")]
+
+
+def normalize_ad_insights(payloads: DataFrame, fx: float = FX_TO_KRW) -> DataFrame:
+    """The typed daily per-ad insight table from landed pages."""
+    ins = read_payload_records(payloads, "insights").drop("page_account_id")
+    ins = _distinct_records(ins.withColumn("_d", F.col("date_start")), ["_d", "ad_id"]).drop("_d")
+    names = _distinct_records(read_payload_records(payloads, "ads")
+                              .select(F.col("id").alias("_ad"), F.col("name").alias("_name"),
+                                      "fetched_at"), ["_ad"]).drop("fetched_at")
+    j = ins.join(names, F.col("ad_id") == F.col("_ad"), "left")
+    return j.select(*_typed_insights(F.coalesce(F.nullif(F.col("ad_name"), F.lit("")), F.col("_name")), fx))
+
+
+#: Columns of the breakdown table and what the API calls them.
+DIMENSIONS = {"age_bracket": "age", "gender": "gender", "publisher_platform": "publisher_platform",
+              "platform_position": "platform_position", "region": "region", "country": "country"}
+BREAKDOWNS = ("age_gender", "placement", "region")
+BREAKDOWN_COLUMNS = [*INSIGHT_COLUMNS, "breakdown", *DIMENSIONS]
+BREAKDOWN_RECORD = T.StructType([*INSIGHT_RECORD.fields, *(T.StructField(name, T.StringType()) for name in DIMENSIONS.values())])
+
+
+def normalize_insight_breakdowns(payloads: DataFrame, creatives: DataFrame, fx: float = FX_TO_KRW) -> DataFrame:
+    """Typed insight rows split by audience, placement or region, from landed pages.
+
+    A page's endpoint names its breakdown (``insights_age_gender`` and so on), since a record
+    may lack its dimension values.  Several rows of one ad, day and cell are all kept, equal
+    rows once.  A missing ad name comes from the creatives.
+    """
+    pages = [read_payload_records(payloads, f"insights_{name}", BREAKDOWN_RECORD).withColumn("breakdown", F.lit(name))
+             for name in BREAKDOWNS]
+    records = reduce(DataFrame.unionByName, pages)
+    names = creatives.groupBy(F.col("ad_id").alias("_ad")).agg(F.max("ad_name").alias("_name"))
+    j = records.join(names, F.col("ad_id") == F.col("_ad"), "left")
+    name = F.coalesce(F.nullif(F.col("ad_name"), F.lit("")), F.col("_name"), F.col("ad_name"))
+    return j.select(*_typed_insights(name, fx), "breakdown",
+                    *(F.col(field).alias(column) for column, field in DIMENSIONS.items())).distinct()
 
 
 # I7 ------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.config import AS_OF
 from vitrine.functions import div0, first_match, pct0, safe_div
+from vitrine.functions.metrics import METRICS
 
 
 def _d(value) -> dt.date:
@@ -247,6 +248,24 @@ def appeal_scorecard(appeal_mart: DataFrame, start=None, end=None, as_of=AS_OF,
                    & (F.col("_worst.ga_roas") < 0.2), F.lit(False)).alias("retire"))
 
 
+FORMAT_SUMS = {"impressions": "long", "spend_krw": "double", "clicks": "long", "meta_purchases": "long",
+               "meta_purchase_value": "double", "ga_sessions": "long", "ga_add_to_cart": "long",
+               "ga_purchases": "long", "ga_revenue": "double"}
+
+
+def appeal_by_format(appeal_mart: DataFrame, start=None, end=None, as_of=AS_OF) -> DataFrame:
+    """Each appeal tag by creative format over a period, with ratios from the sums."""
+    if start is None or end is None:
+        start, end = last_week(as_of)
+    t = _period(appeal_mart, start, end).groupBy("appeal_tag", "creative_type").agg(
+        F.max("creative_count").cast("long").alias("creative_count"),
+        *[F.sum(_z(c)).cast(kind).alias(c) for c, kind in FORMAT_SUMS.items()])
+    return t.select("*", METRICS["ctr_pct"].value().alias("ctr_pct"), METRICS["cpc"].value().alias("cpc_krw"),
+                    METRICS["cpm"].value().alias("cpm_krw"), METRICS["meta_roas"].value().alias("meta_roas"),
+                    METRICS["roas"].value().alias("ga_roas"), METRICS["ga_cvr_pct"].value().alias("ga_cvr_pct"),
+                    safe_div("spend_krw", "ga_purchases").alias("ga_cac_krw"))
+
+
 # R17 -----------------------------------------------------------------------
 
 FATIGUE_GRADES = ("CRITICAL", "HIGH", "MEDIUM", "LOW", "HEALTHY", "NO_SPEND")

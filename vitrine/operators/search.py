@@ -323,3 +323,10 @@ def search_load_audit(search_batches: DataFrame) -> DataFrame:
     return agg.select("brand", "rows", F.col("fetches").cast("long").alias("fetches"),
                       "first_date", "last_date", "cost_krw", "revenue",
                       safe_div("revenue", "cost_krw").alias("roas"))
+
+
+def loaded_by_brand(search_ads: DataFrame) -> DataFrame:
+    """Rows, cost, revenue and ROAS per brand of a loaded table."""
+    agg = search_ads.groupBy("brand").agg(F.count(F.lit(1)).alias("rows"), F.sum("cost_krw").alias("cost_krw"),
+                                          F.sum("conversion_value").alias("revenue"))
+    return agg.withColumn("roas", safe_div("revenue", "cost_krw"))

@@ -21,15 +21,14 @@ t AS (
   FROM own FULL OUTER JOIN mkt ON own.appeal_tag = mkt.appeal_tag
 ), s AS (
   SELECT *, COALESCE(own_ad_count * 100.0 / NULLIF(SUM(own_ad_count) OVER (), 0), 0) AS os,
-         COALESCE(market_ad_count * 100.0 / NULLIF(SUM(market_ad_count) OVER (), 0), 0) AS ms,
-         SUM(market_ad_count) OVER () AS mt
+         market_ad_count * 100.0 / NULLIF(SUM(market_ad_count) OVER (), 0) AS ms
   FROM j
 ), g AS (
-  SELECT *, CASE WHEN mt > 0 THEN round(CAST(ms - os AS DECIMAL(38, 10)), 1)::DOUBLE END AS gap_pct FROM s
+  SELECT *, round(CAST(ms - os AS DECIMAL(38, 10)), 1)::DOUBLE AS gap_pct FROM s
 )
 SELECT appeal_tag, market_ad_count, market_advertiser_count, round(CAST(ms AS DECIMAL(38, 10)), 1)::DOUBLE AS market_share_pct,
        own_ad_count, own_spend, own_revenue, round(CAST(os AS DECIMAL(38, 10)), 1)::DOUBLE AS own_share_pct, gap_pct,
-       CASE WHEN gap_pct IS NULL THEN 'BALANCED' WHEN own_ad_count = 0 THEN 'UNTOUCHED' WHEN gap_pct > 10 THEN 'UNDERUSED'
-            WHEN gap_pct < -10 THEN 'OVERUSED' ELSE 'BALANCED' END AS gap_status,
+       CASE WHEN gap_pct IS NULL THEN 'BALANCED' WHEN own_ad_count = 0 THEN 'UNTOUCHED' WHEN ms - os > 10 THEN 'UNDERUSED'
+            WHEN ms - os < -10 THEN 'OVERUSED' ELSE 'BALANCED' END AS gap_status,
        TIMESTAMP '2026-11-01 00:00:00' AS analyzed_at
 FROM g

@@ -29,8 +29,8 @@ WITH ev AS (
 ), a AS (
   SELECT event_date, traffic_channel, COUNT(DISTINCT user_pseudo_id) AS users,
          COUNT(DISTINCT sid) AS sessions,
-         COUNT(DISTINCT CASE WHEN atc = 1 THEN sid END) AS add_to_cart_sessions,
-         COUNT(DISTINCT CASE WHEN pur = 1 THEN sid END) AS purchase_sessions
+         CAST(SUM(atc) AS BIGINT) AS add_to_cart_sessions,
+         CAST(SUM(pur) AS BIGINT) AS purchase_sessions
   FROM s GROUP BY event_date, traffic_channel
 )
 SELECT *, round(CAST(purchase_sessions * 100.0 / NULLIF(sessions, 0) AS DECIMAL(38, 10)), 2)::DOUBLE

@@ -434,10 +434,10 @@ ENGAGEMENT_EVENTS = ("scroll", "click", "file_download", "video_start",
                      "video_progress", "video_complete", "page_view")
 
 
-def engagement_tiers(web_events: DataFrame, day=DEFAULT_DAY) -> DataFrame:
-    """Score one day's sessions by engagement actions and time; roll up by tier."""
-    day = _d(day)
-    ev = flatten(filter_shards(web_events, day, day)).filter(
+def engagement_tiers(web_events: DataFrame, day=DEFAULT_DAY, until=None) -> DataFrame:
+    """Score the sessions of one day's shard, or of all shards from ``day`` to ``until``, by
+    engagement actions and time; roll up by date and tier."""
+    ev = flatten(filter_shards(web_events, day, until or day)).filter(
         F.col("event_name").isin(*ENGAGEMENT_EVENTS))
     sess = ev.groupBy(F.col("shard_event_date").alias("event_date"),
                       "user_pseudo_id", "session_id").agg(
@@ -500,10 +500,10 @@ def referral_channel(referrer: Column, source: Column, medium: Column) -> Column
     return first_match(rules, "unclassified")
 
 
-def referral_channels(web_events: DataFrame, day=DEFAULT_DAY) -> DataFrame:
-    """One day's events by assistant, messenger, direct and source/medium channel."""
-    day = _d(day)
-    ev = flatten(filter_shards(web_events, day, day)).select(
+def referral_channels(web_events: DataFrame, day=DEFAULT_DAY, until=None) -> DataFrame:
+    """Events of one day's shard, or of all shards from ``day`` to ``until``, by assistant,
+    messenger, direct and source/medium channel."""
+    ev = flatten(filter_shards(web_events, day, until or day)).select(
         F.col("shard_event_date").alias("event_date"),
         referral_channel(F.col("page_referrer"), F.col("param_source"), F.col("param_medium"))
         .alias("traffic_channel"),
@@ -513,8 +513,7 @@ def referral_channels(web_events: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     agg = sess.groupBy("event_date", "traffic_channel").agg(
         F.count_distinct("user_pseudo_id").alias("users"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct(F.when(F.col("atc"), F.col("session_id"))).alias("add_to_cart_sessions"),
-        F.count_distinct(F.when(F.col("pur"), F.col("session_id"))).alias("purchase_sessions"))
+        F.count_if("atc").alias("add_to_cart_sessions"), F.count_if("pur").alias("purchase_sessions"))
     return agg.withColumn("session_conversion_rate_pct",
                           F.round(pct("purchase_sessions", "sessions"), 2))
 

@@ -14,9 +14,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -140,18 +141,29 @@ def apply_retention(df: DataFrame, as_of, days: int, date_col: str = "event_date
     return df.filter(F.col(date_col) >= F.lit(as_of - dt.timedelta(days=days)))
 
 
-def export_json(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
-    """Write a sorted, bounded report extract as one JSON-lines file.
+class Export(NamedTuple):
+    """What an export wrote: number of records, first and last ``event_date``."""
+
+    rows: int
+    first_date: dt.date | None
+    last_date: dt.date | None
+
+
+def export_json(df: DataFrame, path: str, order_by: Sequence[str]) -> Export:
+    """Write a sorted report as JSON lines: one file, or several in order if it is large.
 
     The extract is written to a staging folder and swapped in only after the
-    write succeeded, so the previous file survives a failure.
+    write succeeded, so the previous file survives a failure.  Counts and dates are
+    observed while writing.
     """
-    spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    (df.orderBy(*order_by).coalesce(1)
+    day = F.col("event_date").cast("date") if "event_date" in df.columns else F.lit(None).cast("date")
+    seen = Observation()
+    (df.orderBy(*order_by)
+       .observe(seen, F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
        .write.mode("errorifexists").option("ignoreNullFields", "false").json(staging))
-    swap_in(spark, staging, path)
-    return path
+    swap_in(df.sparkSession, staging, path)
+    return Export(**seen.get)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

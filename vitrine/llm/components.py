@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files behind results that have been checkpointed.
+
+    It does so once the driver's JVM has collected the frames that led to them, which in a
+    driver with little to do may come long after the disks are full."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def _settle(links: DataFrame) -> tuple[DataFrame, tuple]:
     links = links.distinct().checkpoint()
+    free_shuffles(links.sparkSession)
     mark = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root") % (1 << 31))).first()
     return links, tuple(mark)
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import components
+from vitrine.llm.components import components, free_shuffles
 from vitrine.llm.text import Words, mix, shingles, slices, text_bytes, words
 from vitrine.session import shared_dir
 
@@ -228,6 +228,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
                                             F.min("node").alias("leader"), F.count("*").alias("size"))
                  .filter("first < last"))
         here = here.join(mixed.select("bucket", "leader", "size"), "bucket").checkpoint()
+        free_shuffles(here.sparkSession)
         largest = here.agg(F.max("size")).first()[0]
         if not largest:
             break

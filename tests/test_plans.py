@@ -9,13 +9,16 @@ import inspect
 import pytest
 
 from vitrine import jobs
+from vitrine.operators import web
+from vitrine.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "MapInArrow")
 WRITING = {"flatten_events", "export_kpi_report", "load_competitor_ads", "discover_market_ads",
            "load_ad_spend", "load_ad_insights", "load_creatives", "load_search_ads",
            "revenue_anomalies", "user_clusters", "purchase_propensity", "weekly_model_refresh",
-           "refresh_marts", "live_kpi_stream", "rfm_segments"}
+           "refresh_marts", "live_kpi_stream", "rfm_segments", "load_insight_breakdowns", "export_reports",
+           "daily_kpi", "channel_sessions", "creative_performance", "reconcile_spend"}
 LAZY = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and fn.__module__ == jobs.__name__
               and not name.startswith("_") and name not in WRITING)
@@ -25,6 +28,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name", ["daily_kpi", "channel_sessions"])
+def test_written_marts_use_no_python(spark, sf0001, name):
+    plan = _plan(getattr(web, name)(read_table(spark, sf0001, "web_events")))
+    assert not [n for n in PYTHON_NODES if n in plan]
+
+
 @pytest.mark.parametrize("name", LAZY)
 def test_no_python_in_the_plan(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
@@ -34,7 +43,7 @@ def test_no_python_in_the_plan(spark, sf0001, name):
 @pytest.mark.parametrize("name", ["demographics", "interest_affinity", "channel_sessions",
                                   "landing_performance", "engagement_tiers", "referral_channels"])
 def test_shard_bounds_reach_the_scan(spark, sf0001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    plan = _plan(getattr(web, name)(read_table(spark, sf0001, "web_events")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "web_events" in line]
     assert scan and all("shard_date" in line and "PushedFilters" in line for line in scan)
     assert all("GreaterThanOrEqual(shard_date" in line or "EqualTo(shard_date" in line for line in scan)

@@ -21,7 +21,7 @@ def export_reports(spark: SparkSession, reports: Mapping[str, Callable[[], DataF
 
     A report replaces its old file only once it is written completely.  One that fails, while
     it is planned or while it runs, is logged and listed as failed; its old file stays and the
-    others go on.  Row counts and dates are observed by the write itself, without a second scan.
+    others go on.
     """
     def export(name: str) -> tuple:
         path = f"{folder.rstrip('/')}/{name}.json"

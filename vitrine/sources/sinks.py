@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -153,17 +153,18 @@ def export_json(df: DataFrame, path: str, order_by: Sequence[str]) -> Export:
     """Write a sorted report as JSON lines: one file, or several in order if it is large.
 
     The extract is written to a staging folder and swapped in only after the
-    write succeeded, so the previous file survives a failure.  Counts and dates are
-    observed while writing.
+    write succeeded, so the previous file survives a failure.  Counts and dates are taken
+    from the written file, not by building the report again.  (An ``Observation`` would save
+    that short read, but leaves the session unable to score MLlib models.)
     """
+    spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    df.orderBy(*order_by).write.mode("errorifexists").option("ignoreNullFields", "false").json(staging)
     day = F.col("event_date").cast("date") if "event_date" in df.columns else F.lit(None).cast("date")
-    seen = Observation()
-    (df.orderBy(*order_by)
-       .observe(seen, F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
-       .write.mode("errorifexists").option("ignoreNullFields", "false").json(staging))
-    swap_in(df.sparkSession, staging, path)
-    return Export(**seen.get)
+    written = spark.read.schema(df.schema).json(staging).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")).first()
+    swap_in(spark, staging, path)
+    return Export(**written.asDict())
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

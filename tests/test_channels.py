@@ -6,14 +6,17 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from tests.builders import WEB_EVENTS, event, micros
-from vitrine.operators import channels, market, web
+from vitrine import jobs
+from vitrine.operators import channels, ingest, market, web
 from vitrine.plans.exports import export_reports
 from vitrine.sources import sinks
+from vitrine.sources.tables import read_table
 
 DAY = 86_400_000_000
 
@@ -120,3 +123,15 @@ def test_a_failing_report_keeps_its_file_and_the_others_go_on(spark, tmp_out):
     read = lambda name: [json.loads(line) for part in sorted(glob.glob(f"{tmp_out}/{name}.json/part-*")) for line in open(part)]
     assert read("good") == [{"event_date": "2026-10-01", "n": 1, "note": None}, {"event_date": "2026-10-02", "n": 2, "note": "x"}]
     assert len(read("broken")) == len(read("unplanned")) == 1
+
+
+def test_a_second_spend_load_rewrites_only_its_dates(spark, sf0001, tmp_out):
+    path = f"{tmp_out}/ad_spend"
+    first = sorted(map(repr, jobs.load_ad_spend(spark, sf0001, path).collect()))
+    folders = lambda: {os.path.basename(d): sorted(os.listdir(d)) for d in glob.glob(f"{path}/event_date=*")}
+    before = folders()
+    assert sorted(map(repr, jobs.load_ad_spend(spark, sf0001, path).collect())) == first
+    after = folders()
+    fetched = {f"event_date={r[0]}" for r in ingest.normalize_ad_spend(read_table(spark, sf0001, "ad_payloads")).select("event_date").distinct().collect()}
+    assert before.keys() == after.keys() and fetched < before.keys()
+    assert {day for day in before if before[day] != after[day]} == fetched

@@ -382,15 +382,21 @@ def asset_worklist(spark: SparkSession, data_dir: str,
 # Ingest ------------------------------------------------------------------------
 
 def load_ad_spend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the landed spend batch into ad_spend by (date, platform, ad)
-    and write the merged table.  An empty batch writes nothing."""
+    """Merge the landed spend batch into ad_spend by (date, platform, ad).
+
+    The first load writes the whole table to ``out``; later ones rewrite only the dates of
+    their batch there.  An empty batch writes nothing."""
     batch = ingest.normalize_ad_spend(_t(spark, data_dir, "ad_payloads"))
     target = _t(spark, data_dir, "ad_spend")
     if batch.isEmpty():
-        return target.select(*ingest.SPEND_COLUMNS).distinct()
-    merged = sinks.merge_by_key(target, batch, ["event_date", "platform", "ad_id"])
+        loaded = spark.read.parquet(out) if out and sinks.path_exists(spark, out) else target
+        return loaded.select(*ingest.SPEND_COLUMNS).distinct()
+    keys = ["event_date", "platform", "ad_id"]
     path = _target(spark, out, "ad_spend")
-    sinks.write_mart(merged, path, partition_by=["event_date"])
+    if sinks.path_exists(spark, path):
+        sinks.merge_dates(spark, path, batch, keys)
+    else:
+        sinks.write_mart(sinks.merge_by_key(target, batch, keys), path, partition_by=["event_date"])
     return spark.read.parquet(path).select(*ingest.SPEND_COLUMNS)
 
 

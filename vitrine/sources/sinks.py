@@ -6,7 +6,7 @@ version is written to a fresh folder next to the target and swapped in by a
 rename only after the write succeeded.  A failed job therefore leaves the
 previous version in place, and one that was moved aside comes back if the swap itself
 fails.  After a swap it stays beside the target under a ``.previous-…`` name: this module
-never deletes a table.
+never deletes a table, only copies that it has just made itself.
 """
 
 from __future__ import annotations
@@ -107,6 +107,27 @@ def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(batch).distinct()
 
 
+def merge_dates(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
+                date_col: str = "event_date") -> None:
+    """Upsert into the table at ``path``, partitioned by ``date_col`` (one of the ``keys``),
+    rewriting only the dates that occur in the batch.
+
+    The merged dates are written beside the table first, since a partition cannot be read
+    while it is replaced, and that copy is removed in the end.
+    """
+    dates = [row[0] for row in batch.select(date_col).distinct().collect()]
+    target = spark.read.parquet(path)
+    touched = target.filter(F.col(date_col).isin(*(d for d in dates if d is not None))
+                            | (F.col(date_col).isNull() & F.lit(None in dates)))
+    staging = f"{path.rstrip('/')}.merged-{uuid.uuid4().hex[:12]}"
+    merged = merge_by_key(touched, batch, keys)
+    merged.write.mode("errorifexists").parquet(staging)
+    (spark.read.schema(merged.schema).parquet(staging).hint("rebalance", date_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
+    fs, merged_path, _ = _fs_and_path(spark, staging)
+    fs.delete(merged_path, True)
+
+
 def replace_ranges(target: DataFrame, batches: DataFrame, date_col: str,
                    scope_col: str, order_col: str) -> DataFrame:
     """Apply landed re-fetches by scope and date range.

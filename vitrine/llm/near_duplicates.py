@@ -149,13 +149,12 @@ def overlaps(one: pa.Array, two: pa.Array) -> np.ndarray:
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts really overlap enough.
+    """The pairs (a, b), which must be checkpointed, whose texts really overlap enough.
 
     Pairs are dealt to tiles by the hashes of both ids, and a text is sent once to every
     tile where it has a partner, not once for every partner.  Texts without a partner are
     left out before any text is shuffled, as long as the ids of the others are few enough
     to be sent everywhere."""
-    pairs = pairs.checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     paired = ids.count()
     if paired <= SENT_IDS:
@@ -256,7 +255,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
             pairs = (here.select("bucket", "node", "class").join(marks, "node")
                      .join(leaders.join(lead, "leader"), "bucket").filter((F.col("class") != F.col("led")) & once))
         pairs = (pairs.filter(_alike(similarity, bits))
-                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+                 .checkpoint())
+        # No name may still hold the frame behind the checkpoint, or its shuffles stay on disk.
+        free_shuffles(pairs.sparkSession)
         if roots is not None:
             edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
         roots = components(edges.unionByName(_compared(pairs, texts, similarity)))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import event, frame, micros
-from vitrine.operators import models
+from vitrine.operators import models, revenue
 from vitrine.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def tables(request):
 
 
 def test_anomaly_laws_on_the_export(spark, tables):
-    scored, model = models.revenue_anomalies(read_table(spark, tables, "web_events"))
+    scored, model = revenue.revenue_anomalies(read_table(spark, tables, "web_events"))
     rows = scored.collect()
     assert rows
     for r in rows:
@@ -39,7 +39,7 @@ def test_planted_spike_is_flagged(spark):
         month = 9 if i < 28 else 10
         amount = 1000.0 if i == 20 else 100.0 + (i % 5) * 5
         rows.append(event("purchase", f"u{i}", micros(2026, month, day), sid=i, revenue=amount))
-    scored, _ = models.revenue_anomalies(frame(spark, rows))
+    scored, _ = revenue.revenue_anomalies(frame(spark, rows))
     flagged = {r.actual_revenue for r in scored.filter("is_anomaly").collect()}
     assert 1000.0 in flagged
     assert len(flagged) == 1

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,7 @@ from vitrine.operators import (
     reports_search,
     reports_social,
     reports_web,
+    revenue,
     search,
     social,
     web,
@@ -567,13 +568,24 @@ def revenue_anomalies(spark: SparkSession, data_dir: str, threshold: float = 0.9
                       out: str | None = None) -> DataFrame:
     """Fit the daily revenue model, store it beside the scored table and
     return the scored days."""
-    scored, model = models.revenue_anomalies(_events(spark, data_dir), threshold)
+    scored, model = revenue.revenue_anomalies(_events(spark, data_dir), threshold)
     root = out or run_folder(spark, "revenue_anomalies")
     sinks.write_mart(model, f"{root}/revenue_anomaly_model")
     sinks.write_mart(scored, f"{root}/revenue_anomalies")
     return spark.read.parquet(f"{root}/revenue_anomalies")
 
 
+def revenue_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 28,
+                     holidays: Collection[str] = revenue.HOLIDAYS, out: str | None = None) -> DataFrame:
+    """Fit one revenue model per channel, store the models beside the forecast table and
+    return the forecast."""
+    root = out or run_folder(spark, "revenue_forecast")
+    history = _written(revenue.channel_revenue(_events(spark, data_dir), as_of), "history", f"{root}/channel_revenue")
+    model = _written(revenue.fit_revenue_model(history, by=["channel"], holidays=holidays), "model",
+                     f"{root}/revenue_forecast_model")
+    return _written(revenue.revenue_forecast(history, model, as_of, days, holidays), "forecast", f"{root}/revenue_forecast")
+
+
 def user_clusters(spark: SparkSession, data_dir: str, as_of=AS_OF, k: int = 4, seed: int = 42,
                   out: str | None = None) -> DataFrame:
     """Fit k-means on standardised buyer RFM, store the model and return

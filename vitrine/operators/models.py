@@ -1,14 +1,13 @@
-"""Models: revenue anomalies, buyer clusters and purchase propensity.
+"""Models: buyer clusters and purchase propensity.
 
-Feature tables are built with grouped aggregations (one row per day, per
-buyer or per session) and the learning runs on Spark MLlib, so training
+Feature tables are built with grouped aggregations (one row per buyer or
+per session) and the learning runs on Spark MLlib, so training
 and scoring stay distributed.  Nothing here reads the clock.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.config import AS_OF, DEFAULT_DAY
@@ -28,90 +27,6 @@ def _d(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-# M1 ------------------------------------------------------------------------
-
-def two_sided_probability(z: Column) -> Column:
-    """P(|Z| ≤ |z|) = erf(|z|/√2) for a standard normal Z.
-
-    Abramowitz and Stegun 7.1.26 (absolute error below 1.5e-7), written
-    as column arithmetic so it stays inside code generation.
-    """
-    x = F.abs(z) / F.lit(math.sqrt(2.0))
-    t = 1.0 / (1.0 + 0.3275911 * x)
-    poly = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741
-                                                       + t * (-1.453152027 + t * 1.061405429))))
-    return F.lit(1.0) - poly * F.exp(-x * x)
-
-
-def normal_quantile(p: float) -> float:
-    """Inverse standard normal CDF by bisection on math.erf (driver-side
-    constant for a threshold)."""
-    lo, hi = -10.0, 10.0
-    for _ in range(200):
-        mid = (lo + hi) / 2
-        if 0.5 * (1 + math.erf(mid / math.sqrt(2))) < p:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2
-
-
-def daily_purchase_revenue(web_events: DataFrame) -> DataFrame:
-    """Daily revenue of every purchase row (intraday and repeats included);
-    days without purchases have no row."""
-    p = web_events.filter(F.col("event_name") == "purchase")
-    return p.groupBy(yyyymmdd_to_date(F.col("event_date")).alias("event_date")).agg(
-        F.coalesce(F.sum("ecommerce.purchase_revenue"), F.lit(0.0)).alias("actual_revenue"))
-
-
-def fit_revenue_model(daily: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """The fitted model: expected revenue per weekday (the weekday's median
-    day, robust to the outliers it must find) and one residual scale (the
-    scaled median absolute deviation, falling back to the standard
-    deviation).  One row per weekday; the daily table is bounded by the
-    calendar, so these medians are cheap."""
-    wd = daily.withColumn("weekday", F.dayofweek("event_date"))
-    expected = wd.groupBy("weekday").agg(F.median("actual_revenue").alias("expected"))
-    resid = wd.join(expected, "weekday").select((F.col("actual_revenue") - F.col("expected"))
-                                                .alias("r"))
-    scale = resid.agg((F.median(F.abs("r")) * 1.4826).alias("_mad"),
-                      F.stddev_samp("r").alias("_sd"))
-    scale = scale.select(F.coalesce(F.when(F.col("_mad") > 0, F.col("_mad")),
-                                    F.when(F.col("_sd") > 0, F.col("_sd")),
-                                    F.lit(1e-9)).alias("scale"))
-    z = normal_quantile((1 + threshold) / 2)
-    return expected.crossJoin(scale).select(
-        "weekday", "expected", "scale", F.lit(threshold).alias("threshold"),
-        F.lit(z).alias("z_critical"))
-
-
-def score_revenue(daily: DataFrame, model: DataFrame) -> DataFrame:
-    """Bounds, anomaly flag and probability for each day of the series.
-
-    is_anomaly is decided by the bounds; the probability is nudged by at
-    most the approximation error so that ``probability > threshold``
-    holds exactly for the days outside the bounds.
-    """
-    j = daily.withColumn("weekday", F.dayofweek("event_date")).join(F.broadcast(model), "weekday")
-    lower = F.col("expected") - F.col("z_critical") * F.col("scale")
-    upper = F.col("expected") + F.col("z_critical") * F.col("scale")
-    j = j.withColumns({"lower_bound": lower, "upper_bound": upper})
-    outside = (F.col("actual_revenue") < F.col("lower_bound")) | (F.col("actual_revenue") > F.col("upper_bound"))
-    raw = two_sided_probability((F.col("actual_revenue") - F.col("expected")) / F.col("scale"))
-    th = F.col("threshold")
-    prob = F.when(outside, F.greatest(raw, th + F.lit(1e-9))).otherwise(F.least(raw, th))
-    prob = F.least(F.greatest(prob, F.lit(0.0)), F.lit(1.0))
-    return j.select("event_date", "actual_revenue", outside.alias("is_anomaly"),
-                    "lower_bound", "upper_bound", prob.alias("anomaly_probability"))
-
-
-def revenue_anomalies(web_events: DataFrame, threshold: float = 0.95) -> tuple[DataFrame, DataFrame]:
-    """(scored days, fitted model) for the daily purchase revenue series."""
-    daily = daily_purchase_revenue(web_events)
-    model = fit_revenue_model(daily, threshold)
-    return score_revenue(daily, model), model
-
-
 # M2 ------------------------------------------------------------------------
 
 RFM_FEATURES = ("recency_days", "frequency", "monetary")

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.config import AS_OF, DEFAULT_DAY
-from vitrine.operators import market, models, search, social, web
+from vitrine.operators import market, models, revenue, search, social, web
 from vitrine.sources import sinks
 from vitrine.sources.tables import read_table
 
@@ -211,7 +211,7 @@ def weekly_model_refresh(spark: SparkSession, data_dir: str, out_root: str, as_o
             rows.append((name, "failed", f"{type(exc).__name__}: {exc}", time.time() - start))
 
     def anomalies():
-        scored, model = models.revenue_anomalies(events)
+        scored, model = revenue.revenue_anomalies(events)
         sinks.write_mart(model, f"{root}/revenue_anomaly_model")
         sinks.write_mart(scored, f"{root}/revenue_anomalies")
 

@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.config import AS_OF, DEFAULT_DAY
 from vitrine.operators import (
     channels,
+    experiments,
     ingest,
     market,
     models,
+    navigation,
     reports_search,
     reports_social,
     reports_web,
@@ -135,6 +137,19 @@ def landing_performance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
     return web.landing_performance(_events(spark, data_dir), as_of)
 
 
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return navigation.page_flow(_events(spark, data_dir))
+
+
+def event_quality_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the audit of the export per day shard, with rows of no usable date kept in a
+    quarantine table beside it."""
+    root = out or run_folder(spark, "event_quality_audit")
+    events = _events(spark, data_dir)
+    sinks.write_mart(navigation.unusable_dates(events), f"{root}/quarantined_events")
+    return _written(navigation.event_quality_audit(events), "audit", f"{root}/event_quality_audit")
+
+
 # Web reports ----------------------------------------------------------------
 
 def kpi_rollup(spark: SparkSession, data_dir: str, start="2026-10-02",
@@ -205,6 +220,10 @@ def creative_performance(spark: SparkSession, data_dir: str, as_of=AS_OF, out: s
                     "creative_performance", out, ["event_date"])
 
 
+def creative_ab_tests(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    return experiments.creative_ab_tests(creative_performance(spark, data_dir, as_of))
+
+
 def creative_appeal(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return social.creative_appeal(_t(spark, data_dir, "creatives"),
                                   creative_performance(spark, data_dir, as_of),

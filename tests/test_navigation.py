@@ -25,6 +25,13 @@ def test_steps_across_hours_and_reloads(spark):
                      ("/b", "(exit)"): (1, 1, 50), ("(start)", "/c"): (1, 1, 50), ("/c", "(exit)"): (1, 1, 100)}
 
 
+def test_steps_read_the_export_once(spark, sf0001):
+    steps = jobs.page_flow(spark, sf0001)
+    steps.collect()
+    plan = steps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 def test_quarantine_keeps_rows_without_a_date(spark, tmp_out, odd):
     good = frame(spark, [event("page_view", "u", micros(2026, 10, 1))])
     rows = good.unionByName(good.withColumn("event_date", F.lit("20260231"))).unionByName(

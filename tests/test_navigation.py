@@ -43,6 +43,13 @@ def test_quarantine_keeps_rows_without_a_date(spark, tmp_out, odd):
     assert kept.count() == audit.agg(F.sum("bad_dates")).first()[0]
 
 
+def test_normal_tails(spark):
+    far = [0.0, 1e-9, 1e-5, 2e-5, 0.01, 0.5, 1.96, -3.0, 6.0, 8.8, 8.9, 12.0, 30.0]
+    rows = spark.createDataFrame([(z,) for z in far], "z double").select("z", experiments.two_sided_p(F.col("z")).alias("p"))
+    for r in rows.collect():
+        assert r.p == pytest.approx(math.erfc(abs(r.z) / math.sqrt(2)), rel=1e-9, abs=0)
+
+
 def test_ads_are_compared_within_their_set(spark):
     rows = [("s", "a", 50, 1000, 5, 40), ("s", "a", 50, 1000, None, None), ("s", "b", 180, 2000, 5, 40),
             ("s", "c", 100, 1000, 9, 4), (None, "d", 0, 10, 0, 0), (None, "e", 0, 20, 0, 0), ("t", "f", 1, 10, 1, 1)]

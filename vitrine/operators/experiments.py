@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 #: Successes and trials of each compared rate.
 RATES = {"ctr": ("clicks", "impressions"), "cvr": ("ga_purchases", "ga_sessions")}
 
 
-@F.pandas_udf(DoubleType())
-def two_sided_p(z: pd.Series) -> pd.Series:
-    """Chance that a standard normal value lies at least as far from 0 as z, exact for far ones too."""
-    return z.abs().map(lambda far: math.erfc(far / math.sqrt(2)))
+def two_sided_p(z: Column) -> Column:
+    """Chance that a standard normal value lies at least as far from 0 as z: erfc(|z| / √2).
+
+    The integral for erfc summed at steps of 1/2, with the known remainder of that sum;
+    ten digits are right for far values too, which 1 - erf would lose.
+    """
+    x = F.abs(z) / math.sqrt(2)
+    terms = sum(2 * math.exp(-n * n / 4) / (x * x + n * n / 4) for n in range(1, 13))
+    whole = x * F.exp(-x * x) / (2 * math.pi) * (1 / (x * x) + terms)
+    remainder = F.when(x < 2 * math.pi, 2 / F.expm1(4 * math.pi * x)).otherwise(0.0)
+    return F.when(x < 1e-5, 1 - 2 / math.sqrt(math.pi) * x).otherwise(whole - remainder)
 
 
 def creative_ab_tests(performance: DataFrame, significance: float = 0.05) -> DataFrame:
@@ -42,7 +47,7 @@ def creative_ab_tests(performance: DataFrame, significance: float = 0.05) -> Dat
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("trials_a") + 1 / F.col("trials_b")))
     tested = (pairs.withColumns({"a_rate": F.col("wins_a") / F.col("trials_a"), "b_rate": F.col("wins_b") / F.col("trials_b")})
               .withColumn("z", F.when((pooled > 0) & (pooled < 1), (F.col("a_rate") - F.col("b_rate")) / error).otherwise(0.0))
-              .withColumn("p_value", two_sided_p("z"))
+              .withColumn("p_value", two_sided_p(F.col("z")))
               .withColumn("p_adjusted", F.least(F.lit(1.0), F.col("p_value") * (F.col("ads") * (F.col("ads") - 1) / 2))))
     better = F.when(F.col("a_rate") > F.col("b_rate"), F.col("ad_a")).otherwise(F.col("ad_b"))
     return tested.select("adset_name", "metric", F.col("ad_a"), F.col("ad_b"), "a_rate", "b_rate", "z", "p_value", "p_adjusted",

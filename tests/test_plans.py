@@ -8,6 +8,9 @@ import inspect
 
 import pytest
 
+from pyspark.sql import DataFrameWriter
+
+from tests.builders import event, frame, micros
 from vitrine import jobs
 from vitrine.operators import web
 from vitrine.sources.tables import read_table
@@ -63,3 +66,34 @@ def test_top_n_per_group_limits_before_the_shuffle(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert any("Partial" in line for line in limits) and any("Final" in line for line in limits)
+
+
+@pytest.fixture()
+def saved(monkeypatch):
+    """Every frame written during the test, with the folder it went to."""
+    frames, save = [], DataFrameWriter.save
+
+    def record(writer, path=None, *args, **kwargs):
+        frames.append((path, writer._df))
+        return save(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    return frames
+
+
+def _export(spark, folder) -> str:
+    rows = [event("session_start", f"u{i}", micros(2026, 1, 1 + i % 5), 1) for i in range(20)]
+    frame(spark, rows).write.parquet(f"{folder}/web_events.parquet")
+    return folder
+
+
+def _sorted_for_folders(df) -> bool:
+    """Whether a task sorts all its rows to write them folder by folder."""
+    return "Sort" in _plan(df) or int(df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) < 100
+
+
+def test_flattened_events_are_written_unsorted(spark, tmp_out, saved):
+    flat = jobs.flatten_events(spark, _export(spark, tmp_out), f"{tmp_out}/flat")
+    assert [_sorted_for_folders(df) for path, df in saved if "/flat." in path] == [False]
+    assert flat.count() == 20 and flat.select("local_date").distinct().count() == 5
+    assert flat.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from tests.builders import event, frame, micros
 from vitrine import jobs
 from vitrine.operators import web
+from vitrine.plans import refresh
 from vitrine.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -97,3 +98,8 @@ def test_flattened_events_are_written_unsorted(spark, tmp_out, saved):
     assert [_sorted_for_folders(df) for path, df in saved if "/flat." in path] == [False]
     assert flat.count() == 20 and flat.select("local_date").distinct().count() == 5
     assert flat.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_refresh_stages_events_unsorted(spark, tmp_out, saved):
+    refresh.refresh_marts(spark, _export(spark, tmp_out), f"{tmp_out}/marts", only=["funnel_dropoff"])
+    assert [_sorted_for_folders(df) for path, df in saved if "/flat_events." in path] == [False]

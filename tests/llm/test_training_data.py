@@ -104,6 +104,20 @@ def test_unlike_near_copies_in_one_group_match_brute_force(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
 
 
+def test_near_copies_below_the_threshold_are_rarely_compared(spark, monkeypatch):
+    base, compared, compare = prose(7, 200), [], near_duplicates._compared
+    texts = [base + "".join(f" own{i}x{k}" for k in range(30)) for i in range(150)]
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counting)
+    found = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i for i in range(150)}
+    assert 0 < sum(compared) < 20 * len(texts)
+
+
 def test_byte_bpe_equals_reference_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = bpe.read_ranks(path)

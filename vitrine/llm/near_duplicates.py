@@ -12,7 +12,7 @@ Signatures are cut into bands.  Texts that share a band are compared exactly, bu
 with all: first one leader of each bucket is compared with its other members, and buckets
 whose members all ended in one class are finished.  In the rest a growing share of the
 documents leads, until every pair that shares a bucket is compared, already connected, or
-ruled out by its signatures.
+ruled out by its signatures or by the least number of runs in which its texts must differ.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ BANDS = 50
 BITS = 4
 WORDS = COMPONENTS // 64
 MARKS = [f"marks_{bit}_{i}" for bit in range(BITS) for i in range(WORDS)]
+#: Columns of 64 bits that say of each bucket of runs whether a text has an odd number of them.
+ODD = [f"odd_{i}" for i in range(32)]
 #: Most ids (8 bytes each) that are broadcast.
 SENT_IDS = 1_000_000
 #: Texts of one side of a comparison tile, about.
@@ -100,6 +102,20 @@ def _weighted_runs(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first & np.uint64((1 << 52) - 1), (first >> np.uint64(52)).astype(np.int64), np.diff(np.r_[new, len(keys)])
 
 
+def _odd_buckets(runs: np.ndarray, doc: np.ndarray, count: np.ndarray, docs: int) -> np.ndarray:
+    """Bits (docs x len(ODD) words) of the buckets that hold an odd number of a document's runs.
+
+    Each repeat of a run has a bucket of its own.  What two texts share cancels out, so every
+    bit in which they differ stands for at least one run that only one of them has."""
+    each = np.repeat(np.arange(len(runs)), count)
+    repeat = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+    bucket = mix(runs[each] + repeat.astype(np.uint64) * _B) % np.uint64(64 * len(ODD))
+    out = np.zeros(docs * len(ODD), np.uint64)
+    np.bitwise_xor.at(out, doc[each] * len(ODD) + (bucket >> np.uint64(6)).view(np.int64),
+                      np.uint64(1) << (bucket & np.uint64(63)))
+    return out.view(np.int64).reshape(docs, len(ODD))
+
+
 def _sum_by_doc(values: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
     total = np.r_[np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)]
     ends = np.searchsorted(doc, np.arange(docs + 1))
@@ -107,8 +123,8 @@ def _sum_by_doc(values: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: two hashes of its word sequence, its band hashes, and a few bits of
-    every signature component."""
+    """Per document: two hashes of its word sequence, its band hashes, a few bits of every
+    signature component, the number of its runs and their odd buckets."""
     for batch in batches:
         for first, last, data, offsets in slices(batch.column("text")):
             found, docs = words(data, offsets, lower=True), last - first
@@ -130,7 +146,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(_sum_by_doc(mix((found.hashes ^ _B) + place * _B), found.doc, docs)),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[filled].view(np.int64).ravel())),
                 *map(pa.array, marks.T),
-            ], ["id", "high", "low", "bands", *MARKS])
+                pa.array(np.bincount(doc, count, docs).astype(np.int64)),
+                *map(pa.array, _odd_buckets(runs, doc, count, docs).T),
+            ], ["id", "high", "low", "bands", *MARKS, "runs", *ODD])
 
 
 def overlaps(one: pa.Array, two: pa.Array) -> np.ndarray:
@@ -189,6 +207,13 @@ def _alike(similarity: float, bits: int) -> Column:
                for i in range(WORDS)) <= most
 
 
+def _may_overlap(similarity: float) -> Column:
+    """Whether the runs of two texts can overlap enough, given the fewest that only one of them has."""
+    apart = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"lead_{name}"))) for name in ODD)
+    both = F.col("runs") + F.col("lead_runs")
+    return (both - apart) / (both + apart) >= similarity
+
+
 def _short(band: Column) -> Column:
     """31 bits of a band hash, enough to tell the bands of one pair apart."""
     return band.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
@@ -207,7 +232,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     shared_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = texts.filter("id is not null").mapInArrow(
-        _sketches, "id long, high long, low long, bands array<long>, " + ", ".join(f"{m} long" for m in MARKS)).checkpoint()
+        _sketches, "id long, high long, low long, bands array<long>, " + ", ".join(f"{m} long" for m in [*MARKS, "runs", *ODD])).checkpoint()
     groups = sketches.groupBy("high", "low").agg(F.min("id").alias("node"))
     copies = sketches.select("id", "high", "low").join(groups, ["high", "low"]).select("id", "node")
     buckets = (sketches.join(groups.withColumnRenamed("node", "id"), ["high", "low", "id"], "left_semi")
@@ -242,7 +267,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
         kept = MARKS[:bits * WORDS]
         # A pair that may lead each other is taken from one side, and later only in its first common band.
         if roots is not None:
-            kept = [*kept, "short"]
+            kept = [*kept, "runs", *ODD, "short"]
             once = ~leads | (F.col("node") < F.col("leader"))
             once &= F.get(F.array_intersect("short", "lead_short"), F.lit(0)) == _short(F.col("bucket"))
         marks = (sketches.withColumn("short", F.transform("bands", _short)).select(F.col("id").alias("node"), *kept)
@@ -253,8 +278,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
         else:
             leaders = here.filter(leads).select("bucket", F.col("node").alias("leader"), F.col("class").alias("led"))
             pairs = (here.select("bucket", "node", "class").join(marks, "node")
-                     .join(leaders.join(lead, "leader"), "bucket").filter((F.col("class") != F.col("led")) & once))
-        pairs = (pairs.filter(_alike(similarity, bits))
+                     .join(leaders.join(lead, "leader"), "bucket")
+                     .filter((F.col("class") != F.col("led")) & _may_overlap(similarity)))
+        pairs = pairs.filter(_alike(similarity, bits))
+        pairs = ((pairs if roots is None else pairs.filter(once))
                  .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
                  .checkpoint())
         # No name may still hold the frame behind the checkpoint, or its shuffles stay on disk.

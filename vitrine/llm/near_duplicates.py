@@ -10,9 +10,9 @@ filled, so a signature costs little more than one draw per run.
 
 Signatures are cut into bands.  Texts that share a band are compared exactly, but not all
 with all: first one leader of each bucket is compared with its other members, and buckets
-whose members all ended in one class are finished.  In the rest a growing share of the
-documents leads, until every pair that shares a bucket is compared, already connected, or
-ruled out by its signatures or by the least number of runs in which its texts must differ.
+whose members all ended in one class are finished.  In the rest a few documents lead, and
+then all do, until every pair that shares a bucket is compared, already connected, or ruled
+out by its signatures or by the least number of runs in which its texts must differ.
 """
 
 from __future__ import annotations
@@ -259,8 +259,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
         if roots is None:
             leads = F.col("node") == F.col("leader")
         else:
-            share = 16 * share if share else 8 / largest
-            share = 1 if share > 0.25 else share
+            share = 1 if share or largest < 32 else 8 / largest
             leads = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
         # The first round covers most documents but compares few pairs, so one bit is enough.
         bits = 1 if roots is None else BITS

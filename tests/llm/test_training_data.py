@@ -118,6 +118,31 @@ def test_near_copies_below_the_threshold_are_rarely_compared(spark, monkeypatch)
     assert 0 < sum(compared) < 20 * len(texts)
 
 
+def test_each_near_duplicate_link_is_settled_once(spark, monkeypatch):
+    base, draw, texts, found, settled = prose(6, 240).split(), random.Random(2), [], [], []
+    compare, settle = near_duplicates._compared, near_duplicates.components
+    for i in range(100):
+        words = list(base)
+        for place in draw.sample(range(240), draw.choice([2, 4, 6, 9, 14])):
+            words[place] = f"edit{draw.randrange(3)}"
+        texts.append(" ".join(words))
+
+    def comparing(*args):
+        links = compare(*args)
+        found.append(links.count())
+        return links
+
+    def settling(edges):
+        settled.append(edges.count())
+        return settle(edges)
+
+    monkeypatch.setattr(near_duplicates, "_compared", comparing)
+    monkeypatch.setattr(near_duplicates, "components", settling)
+    classes = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in classes} == dict(enumerate(classes_by_brute_force(texts)))
+    assert len(found) > 1 and found[0] and settled == found
+
+
 def test_byte_bpe_equals_reference_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = bpe.read_ranks(path)

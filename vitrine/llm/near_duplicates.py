@@ -214,6 +214,17 @@ def _may_overlap(similarity: float) -> Column:
     return (both - apart) / (both + apart) >= similarity
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` as ``components`` returns them, after more links (a, b).
+
+    Only the classes that the links connect are settled again, not the members that each has."""
+    root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    over = components(links.join(root("a"), "a", "left").join(root("b"), "b", "left")
+                      .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    return (roots.join(over.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+            .select("node", F.coalesce("top", "root").alias("root")).unionByName(over).checkpoint())
+
+
 def _short(band: Column) -> Column:
     """31 bits of a band hash, enough to tell the bands of one pair apart."""
     return band.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
@@ -285,9 +296,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
                  .checkpoint())
         # No name may still hold the frame behind the checkpoint, or its shuffles stay on disk.
         free_shuffles(pairs.sparkSession)
-        if roots is not None:
-            edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = components(edges.unionByName(_compared(pairs, texts, similarity)))
+        links = _compared(pairs, texts, similarity)
+        roots = components(edges.unionByName(links)) if roots is None else _joined(roots, links)
         members = here.filter(~leads).select("bucket", "node")
     if roots is None:
         roots = components(edges)

@@ -22,6 +22,8 @@ from vitrine.session import shared_dir
 
 BITS = 20
 ORDERS = (3, 4, 5)
+#: Text looked at in one go.  Each of its bytes takes about a hundred bytes of working memory.
+PIECE_BYTES = 1 << 18
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F, 0x165667B1], np.uint32)
 
 
@@ -53,7 +55,7 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 def _present(column: pa.Array, slots: np.ndarray | None = None
              ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of rows with the distinct (row, feature) pairs that occur in them."""
-    for first, last, data, offsets in slices(column):
+    for first, last, data, offsets in slices(column, PIECE_BYTES):
         pairs = []
         for bucket, ends, order in _grams(data, offsets):
             if slots is None:
@@ -70,16 +72,17 @@ def _present(column: pa.Array, slots: np.ndarray | None = None
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many clean and toxic documents have each bucket, added up piece by piece."""
+    counts = np.zeros(2 << BITS, np.int32)
     for batch in batches:
         label = batch.column("label").to_numpy(zero_copy_only=False)
-        found = [(feature, label[first + row]) for first, _, row, feature in _present(batch.column("text"))]
-        if not found:
-            continue
-        keys = np.concatenate([feature * 2 + value for feature, value in found])
-        counts = np.bincount(keys, minlength=2 << BITS).reshape(-1, 2).T
-        used = np.flatnonzero(counts.any(0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["bucket", "clean", "toxic"])
+        for first, _, row, feature in _present(batch.column("text")):
+            np.add.at(counts, feature * 2 + label[first + row], 1)
+    clean, toxic = counts[::2], counts[1::2]
+    used = np.flatnonzero(clean | toxic)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(used), pa.array(clean[used].astype(np.int64)), pa.array(toxic[used].astype(np.int64))],
+        ["bucket", "clean", "toxic"])
 
 
 def _fit(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, odds: float,

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from vitrine.llm import toxicity
+from vitrine.llm import language_model, toxicity
 
 DOCUMENTS, WORDS = 1200, 500
 
@@ -33,3 +33,19 @@ def test_counting_ngrams_holds_one_piece_of_the_texts(texts):
     (counts,), peak = with_peak(lambda: list(toxicity._bucket_counts(iter([batch]))))
     assert max(counts.column("clean").to_pylist()) <= DOCUMENTS // 2
     assert peak < 80e6
+
+
+def test_language_model_holds_little_for_each_token(texts):
+    tokens = DOCUMENTS * (WORDS + 1)
+    block = pa.table({"doc_id": range(DOCUMENTS), "text": texts, "training": [True] * DOCUMENTS,
+                      "block": pa.array([0] * DOCUMENTS, pa.int64())})
+    language_model._ask(1)(block.slice(0, 1))  # fills the tables that words are hashed with
+    asked, ask = with_peak(language_model._ask(1), block)
+    answers = language_model._answer(asked)
+    assert answers.column("tokens").to_pylist() == [0, tokens]
+    answers = answers.slice(0, 1).select(["block", "part", "totals"])
+    weights = np.tile([0.3, 0.6, 0.1], (language_model.LEVELS, 1))
+    cells, fit = with_peak(language_model._held_out_cells(tokens), block, answers)
+    _, score = with_peak(language_model._score(tokens, 5001, weights), block, answers)
+    assert sum(cells.column("n").to_pylist()) == tokens
+    assert max(ask, fit, score) < 100 * tokens

@@ -10,10 +10,13 @@ Counts are exchanged in bulk.  Documents are dealt to blocks; a block asks once
 distinct n-gram it holds, sending sorted hashes cut into key ranges.  Each range adds up
 what all blocks sent and answers every block in the order it asked.  So a frequent word
 costs one entry per block, not one per occurrence, and no task holds a whole vocabulary.
+Within a block, only token numbers are held for all its texts; estimates are worked out for a
+run of documents at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +27,11 @@ from pyspark.sql import functions as F
 from vitrine.llm.text import mix, slices, words
 from vitrine.session import run_folder
 
+#: Most documents and text of a block, about.
 BLOCK_ROWS = 3000
+BLOCK_BYTES = 16 << 20
+#: Tokens whose estimates are worked out in one go, about; a longer document is not cut.
+RUN_TOKENS = 1 << 17
 LEVELS = 40
 _STEPS_PER_E = 20
 _END = np.uint64(0x5851F42D4C957F2C)
@@ -42,25 +49,48 @@ class Tokens(NamedTuple):
     context: np.ndarray
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in ascending order and the place of each value among them.  Sorts
+    ``values`` itself, so a large array is not copied."""
+    order = np.argsort(values)
+    values.sort()
+    new = np.zeros(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    where = np.empty(len(values), np.int32)
+    where[order] = np.cumsum(new, dtype=np.int32)
+    new[:1] = True
+    return values[new], where
+
+
 def _tokens(column: pa.Array) -> Tokens:
     """Lower-cased words of each text and its end, whose key also precedes first words."""
-    hashes, docs = [], []
+    own, both, docs = [], [], []
     for first, last, data, offsets in slices(column):
         found = words(data, offsets, lower=True)
         each = np.bincount(found.doc, minlength=last - first)
-        ends = np.cumsum(each)
-        hashes.append(np.insert(found.hashes, ends, _END))
-        docs.append(np.repeat(np.arange(first, last), each + 1))
-    if not hashes:
-        none = np.zeros(0, np.int64)
+        word = np.insert(found.hashes, np.cumsum(each), _END) & _EVEN
+        before = np.r_[_END & _EVEN, word[:-1]]
+        own.append(word)
+        both.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + word) | _ONE)
+        docs.append(np.repeat(np.arange(first, last, dtype=np.int32), each + 1))
+    if not own:
+        none = np.zeros(0, np.int32)
         return Tokens(none, np.zeros(0, np.uint64), none, none, none)
-    word = np.concatenate(hashes) & _EVEN
-    before = np.r_[_END & _EVEN, word[:-1]]
-    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + word) | _ONE
-    keys, where = np.unique(np.concatenate([word, pair]), return_inverse=True)
-    own, both = where[:len(word)], where[len(word):]
-    context = np.r_[np.searchsorted(keys, _END & _EVEN), own[:-1]]
-    return Tokens(np.concatenate(docs), keys, own, both, context)
+    values = np.concatenate(own + both)
+    del own, both
+    keys, where = _distinct(values)
+    word, pair = np.split(where, 2)
+    context = np.r_[np.searchsorted(keys, _END & _EVEN).astype(np.int32), word[:-1]]
+    return Tokens(np.concatenate(docs), keys, word, pair, context)
+
+
+def _runs(doc: np.ndarray) -> Iterator[slice]:
+    """Tokens of whole documents, about ``RUN_TOKENS`` at a time."""
+    start = 0
+    while start < len(doc):
+        end = int(np.searchsorted(doc, doc[min(start + RUN_TOKENS, len(doc)) - 1], "right"))
+        yield slice(start, end)
+        start = end
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -77,8 +107,9 @@ def _ask(ranges: int):
     def run(block: pa.Table) -> pa.Table:
         tokens = _tokens(block.column("text").combine_chunks())
         known = block.column("training").to_numpy()[tokens.doc] if len(tokens.doc) else np.zeros(0, bool)
-        counts = np.bincount(np.concatenate([tokens.word[known], tokens.pair[known]]),
-                             minlength=len(tokens.keys)).astype(np.int32)
+        counts = np.zeros(len(tokens.keys), np.int32)
+        for at in (tokens.word, tokens.pair):
+            np.add.at(counts, at[known], 1)
         part = (tokens.keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)
         cuts = np.searchsorted(part, np.arange(ranges + 1))
         rows = [(k, _pack(np.diff(tokens.keys[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
@@ -95,7 +126,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     range's number of tokens and types."""
     keys = [np.cumsum(_unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in asked.column("keys")]
     counts = np.concatenate([_unpack(c.as_py(), np.int32) for c in asked.column("counts")])
-    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, where = _distinct(np.concatenate(keys))
     total = np.bincount(where, counts, len(distinct)).astype(np.int64)
     single = total[(distinct & _ONE) == 0]
     ends = np.cumsum([len(k) for k in keys])[:-1]
@@ -123,18 +154,25 @@ def _held_out_cells(size: int):
     """Held-out tokens counted by context level and rounded logarithms of both estimates."""
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, total = _tokens(block.column("text").combine_chunks()), _totals(answers)
-        wanted = block.column("training").to_numpy()[tokens.doc] if len(tokens.doc) else np.zeros(0, bool)
-        doc = tokens.doc[wanted].astype(np.int64)
-        left = []
-        for name in ("pair", "context", "word"):
-            at = getattr(tokens, name)[wanted]
-            _, where, own = np.unique(doc * len(tokens.keys) + at, return_inverse=True, return_counts=True)
-            left.append(np.maximum(total[at] - own[where], 0))
-        level, near, far = _estimates(*left, size)
-        steps = [np.where(p > 0, np.round(np.log(np.maximum(p, 1e-300)) * _STEPS_PER_E), 1).astype(np.int64)
-                 for p in (near, far)]
-        # The three numbers of a cell share one integer, which sorts faster than columns.
-        cells, n = np.unique(level << 32 | 1 - steps[0] << 16 | 1 - steps[1], return_counts=True)
+        training = block.column("training").to_numpy()
+        cells, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for run in _runs(tokens.doc):
+            wanted = training[tokens.doc[run]]
+            doc = tokens.doc[run][wanted].astype(np.int64)
+            left = []
+            for name in ("pair", "context", "word"):
+                at = getattr(tokens, name)[run][wanted]
+                _, where, own = np.unique(doc * len(tokens.keys) + at, return_inverse=True, return_counts=True)
+                left.append(np.maximum(total[at] - own[where], 0))
+            level, near, far = _estimates(*left, size)
+            steps = [np.where(p > 0, np.round(np.log(np.maximum(p, 1e-300)) * _STEPS_PER_E), 1).astype(np.int64)
+                     for p in (near, far)]
+            # The three numbers of a cell share one integer, which sorts faster than columns.
+            for all_runs, found in zip((cells, counts), np.unique(
+                    level << 32 | 1 - steps[0] << 16 | 1 - steps[1], return_counts=True)):
+                all_runs.append(found)
+        cells, where = _distinct(np.concatenate(cells))
+        n = np.bincount(where, np.concatenate(counts), len(cells)).astype(np.int64)
         return pa.table({"level": cells >> 32, "near": 1 - (cells >> 16 & 0xFFFF), "far": 1 - (cells & 0xFFFF), "n": n})
     return run
 
@@ -163,16 +201,19 @@ def _mixture(cells: np.ndarray, types: int, rounds: int = 50) -> np.ndarray:
 def _score(size: int, types: int, weights: np.ndarray):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, total = _tokens(block.column("text").combine_chunks()), _totals(answers)
-        word = total[tokens.word]
-        level, near, far = _estimates(total[tokens.pair], total[tokens.context], word, size)
-        mixed = weights[level, 0] * near + weights[level, 1] * far + weights[level, 2] / (types + 1)
         docs = block.num_rows
-        add = lambda values: np.bincount(tokens.doc, values, docs)
+        known, base, score = np.zeros((3, docs))
+        for run in _runs(tokens.doc):
+            word = total[tokens.word[run]]
+            level, near, far = _estimates(total[tokens.pair[run]], total[tokens.context[run]], word, size)
+            mixed = weights[level, 0] * near + weights[level, 1] * far + weights[level, 2] / (types + 1)
+            for sums, values in ((known, word > 0), (base, np.log10((word + 1) / (size + types + 1))),
+                                 (score, np.log10(mixed))):
+                sums += np.bincount(tokens.doc[run], values, docs)
         return pa.table({
             "doc_id": block.column("doc_id"), "held_out": pa.array(~block.column("training").to_numpy()),
-            "n_tokens": np.bincount(tokens.doc, minlength=docs), "n_known": add(word > 0).astype(np.int64),
-            "train_tokens": np.full(docs, size), "base_score": add(np.log10((word + 1) / (size + types + 1))),
-            "score": add(np.log10(mixed))})
+            "n_tokens": np.bincount(tokens.doc, minlength=docs), "n_known": known.astype(np.int64),
+            "train_tokens": np.full(docs, size), "base_score": base, "score": score})
     return run
 
 
@@ -185,7 +226,8 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     score.  Without training rows every token has the unknown type's probability.
     """
     folder = run_folder(documents.sparkSession, "ngram-counts")
-    size = max(1, -(-documents.count() // BLOCK_ROWS))
+    rows, text = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    size = max(1, -(-rows // BLOCK_ROWS), -(-(text or 0) // BLOCK_BYTES))
     drawn = F.xxhash64("doc_id")
     blocks = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
